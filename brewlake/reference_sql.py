@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def load(name: str) -> str:
-    """The text of ``brewlake/plans/<name>.sql``."""
-    return resources.files("brewlake.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def load(name: str, package: str = "brewlake.plans") -> str:
+    """The text of ``<name>.sql`` in ``package`` (the plans, or ``brewlake.streaming``)."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")

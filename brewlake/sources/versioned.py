@@ -17,16 +17,27 @@ from brewlake.sources.raw_files import _fs_and_base
 POINTER = "_CURRENT"
 
 
-def current_version(root: str) -> str | None:
-    """Name of the current version folder, or None before the first commit."""
+def _pointer(root: str) -> list[str]:
     from pyarrow import fs as pafs
 
     filesystem, base = _fs_and_base(root)
     info = filesystem.get_file_info(f"{base}/{POINTER}")
     if info.type != pafs.FileType.File:
-        return None
+        return []
     with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
-        return f.read().decode("utf-8").strip() or None
+        return f.read().decode("utf-8").split()
+
+
+def current_version(root: str) -> str | None:
+    """Name of the current version folder, or None before the first commit."""
+    p = _pointer(root)
+    return p[0] if p else None
+
+
+def committed_batch(root: str) -> int:
+    """The streaming batch id recorded by the last commit, -1 if none."""
+    p = _pointer(root)
+    return int(p[1]) if len(p) > 1 else -1
 
 
 def read_current(spark: SparkSession, root: str, like: DataFrame) -> DataFrame | None:
@@ -34,8 +45,12 @@ def read_current(spark: SparkSession, root: str, like: DataFrame) -> DataFrame |
     return None if v is None else read_back(spark, f"{root}/{v}", like)
 
 
-def commit(df: DataFrame, root: str, partition_col: str | None = None) -> str:
-    """Write ``df`` as a new version and make it current; returns the version name."""
+def commit(df: DataFrame, root: str, partition_col: str | None = None, batch_id: int | None = None) -> str:
+    """Write ``df`` as a new version and make it current; returns the version name.
+
+    ``batch_id`` records which streaming micro-batch produced the version, so a
+    batch replayed after a restart can be recognised and skipped.
+    """
     version = f"v-{uuid.uuid4().hex[:16]}"
     path = f"{root}/{version}"
     if partition_col:
@@ -45,6 +60,6 @@ def commit(df: DataFrame, root: str, partition_col: str | None = None) -> str:
     filesystem, base = _fs_and_base(root)
     tmp = f"{base}/.{POINTER}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(version.encode("utf-8"))
+        out.write((version if batch_id is None else f"{version} {batch_id}").encode("utf-8"))
     filesystem.move(tmp, f"{base}/{POINTER}")
     return version
