@@ -29,24 +29,39 @@ def landed_file_stream(spark: SparkSession, root: str, max_files: int | None = N
         "body")
 
 
-def bronze_records_stream(files: DataFrame) -> DataFrame:
-    """Records of each streamed file; corrupt files are counted (observed metric) and skipped."""
-    docs = documents(files).observe("landed_files", F.count(F.lit(1)).alias("files"),
-                                    F.count_if(F.col("kind") == "corrupt").alias("corrupt_files"))
-    return records_from_documents(docs, keep=["path", "ingest_date", "page"])
+def _ingest(records_out: str, rejects_out: str):
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        docs = documents(batch).persist()
+        records_from_documents(docs, keep=["path", "ingest_date", "page"]) \
+            .write.mode("overwrite").parquet(f"{records_out}/batch={batch_id}")
+        docs.filter(F.col("kind") != "array").select("path", "kind", F.length("body").alias("n_chars")) \
+            .write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}")
+        docs.unpersist()
+
+    return ingest
 
 
 def run_bronze_incremental(spark: SparkSession, landed_root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Append the records of files not processed before to the Parquet table ``out``."""
-    recs = bronze_records_stream(landed_file_stream(spark, landed_root, max_files))
-    drain(recs.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    """Append the records of files not processed before to the table ``out/records``.
+
+    Each micro-batch writes its records, and the files it could not parse,
+    into a folder named by its batch id; a batch replayed after a restart
+    rewrites the same folder, so no file is lost or counted twice.
+    """
+    files = landed_file_stream(spark, landed_root, max_files)
+    drain(files.writeStream.foreachBatch(_ingest(f"{out}/records", f"{out}/rejects")), checkpoint)
+    return spark.read.parquet(f"{out}/records").drop("batch")
+
+
+def rejected_files(spark: SparkSession, out: str) -> DataFrame:
+    """Files the incremental ingestion skipped as corrupt, with the batch that saw them."""
+    return spark.read.parquet(f"{out}/rejects")
 
 
 def stream_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw pages as files, then ingest them incrementally into the bronze record table."""
     root = new_work_dir(spark, "stream-bronze")
     land_pages(spark, tables.landed_pages(spark, data_dir), f"{root}/landed")
-    return run_bronze_incremental(spark, f"{root}/landed", f"{root}/records", f"{root}/checkpoint")
+    return run_bronze_incremental(spark, f"{root}/landed", f"{root}/bronze", f"{root}/checkpoint")
 
 

@@ -59,3 +59,16 @@ def test_rerun_lands_no_second_copy(spark, sf001, tmp_path):
     assert a == b
     from brewlake.sources.raw_files import list_tree
     assert list_tree(spark, layout.bronze).count() == pages.count()
+
+
+def test_silver_audit_counts(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/landed_pages.parquet")
+    run = jobs.run_silver(spark, pages, str(tmp_path / "silver"))
+    c = run.counts
+    from brewlake.operators.clean import require_fields
+    from brewlake.sources.landed import records
+    recs = records(pages, keep=["path"])
+    assert c["records"] == recs.count()
+    assert c["valid_records"] == require_fields(recs).count()
+    assert c["silver_rows"] == run.table.count() > 0
+    assert c["bodies"] == pages.count() and c["corrupt_bodies"] >= 0

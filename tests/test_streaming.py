@@ -95,3 +95,5 @@ def test_bronze_incremental_matches_explode(spark, sf001, tmp_path):
     got = pages.run_bronze_incremental(spark, landed, out, ck, max_files=5)
     want = landing.page_records_explode(spark, sf001)
     _same(got.select(*want.columns), want)
+    corrupt = pages.rejected_files(spark, out).filter("kind = 'corrupt'").count()
+    assert corrupt == landing.page_record_counts(spark, sf001).filter("kind = 'corrupt'").count()
