@@ -13,10 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wrapped_parse(body: str = "body") -> Column:
+    """``[`` body ``]`` parsed as a VARIANT; null when that is not valid JSON."""
+    return F.expr(f"try_parse_json(concat('[', {body}, ']'))")
+
+
+def is_single(wrapped: Column) -> Column:
+    """The wrapped parse holds exactly one value: the body is one JSON value and nothing else."""
+    return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+
+
 def whole_value(body: str = "body") -> Column:
     """The body as a VARIANT when it is exactly one JSON value, else null."""
-    wrapped = F.expr(f"try_variant_get(try_parse_json(concat('[', {body}, ']')), '$', 'array<variant>')")
-    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+    w = wrapped_parse(body)
+    return F.when(is_single(w), F.try_variant_get(w, "$[0]", "variant"))
 
 
 def array_elements(value: Column) -> Column:

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Written as ``max(struct(order..., rest...))`` per key, an aggregate that
-    Spark combines map-side before the single shuffle on the key, so a key
-    with many rows sends at most one row per map task across the network.
+    Written as ``row_number() = 1`` over the key, which Spark plans as a
+    partial WindowGroupLimit in each map task, one shuffle on the key, and a
+    final window: a key with many rows ships at most one row per map task.
     Rows tied on every ``order`` column must be exact copies for the choice
     to be deterministic. Columns keep their input order.
     """
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    keys, order = list(keys), list(order)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def exact_copies(df: DataFrame) -> DataFrame:

@@ -11,26 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.pages import array_elements, is_object, whole_value
+from brewlake.functions.pages import is_object, is_single, wrapped_parse
 from brewlake.schema import NUMERIC_FIELDS, RECORD_FIELDS
 
 
 def documents(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``_doc`` (the parsed body or null), ``_elements`` (array elements or null),
-    ``kind`` ('array', 'empty' or 'corrupt') and ``reason`` (null for arrays of objects,
-    else 'zero_bytes', 'not_json' or 'not_array').
+    """Adds ``_elements`` (the array elements, or null), ``kind`` ('array', 'empty' or
+    'corrupt') and ``reason`` (null for arrays of objects, else 'zero_bytes', 'not_json'
+    or 'not_array').
+
+    The wrapped body is parsed once, in a projection of its own, and the
+    elements are read straight from its first value.
     """
-    doc = whole_value(body)
-    d = pages.withColumn("_doc", doc).withColumn("_elements", array_elements(F.col("_doc")))
+    d = pages.withColumn("_w", wrapped_parse(body))
+    d = d.withColumn("_single", is_single(F.col("_w"))) \
+        .withColumn("_elements", F.when(F.col("_single"), F.try_variant_get(F.col("_w"), "$[0]", "array<variant>")))
     empty = F.length(F.col(body)) == 0
     kind = F.when(empty, F.lit("empty")).when(F.col("_elements").isNotNull(), F.lit("array")).otherwise(F.lit("corrupt"))
     all_objects = F.forall(F.col("_elements"), lambda e: is_object(e))
     reason = (
         F.when(empty, F.lit("zero_bytes"))
-        .when(F.col("_doc").isNull(), F.lit("not_json"))
+        .when(~F.col("_single"), F.lit("not_json"))
         .when(F.col("_elements").isNull() | ~all_objects, F.lit("not_array"))
     )
-    return d.withColumn("kind", kind).withColumn("reason", reason)
+    return d.withColumn("kind", kind).withColumn("reason", reason).drop("_w", "_single")
 
 
 def record_field(el, name: str):
