@@ -19,7 +19,7 @@ from brewlake.operators.clean import require_fields
 from brewlake.operators.dedup import latest_per_key
 from brewlake.plans.silver import silver_from_feed, with_partition_key
 from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN, REQUIRED_FIELDS, TRACKED_FIELDS
-from brewlake.session import new_work_dir
+from brewlake.session import materialize, new_work_dir
 from brewlake.sources import tables, versioned
 
 
@@ -78,7 +78,9 @@ def _tracked_equal(a_prefix: str = "", b_prefix: str = "_prev_"):
 def version_history(feed: DataFrame) -> DataFrame:
     """One row per version of each id: a new version starts wherever the tracked
     attributes differ from the previous valid row (null equals null)."""
-    valid = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER)
+    # Exact copies are collapsed first (combined map-side), so a row landed many
+    # times reaches the per-id window once; they could not start a version anyway.
+    valid = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER).distinct()
     w = Window.partitionBy("id").orderBy(*FEED_ORDER)
     lagged = valid.select("id", *TRACKED_FIELDS, "ingest_date",
                           *[F.lag(c).over(w).alias("_prev_" + c) for c in TRACKED_FIELDS],
@@ -147,7 +149,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     (day, id) covers every pair of consecutive days.
     """
     feed = tables.feed(spark, data_dir)
-    snaps = day_snapshots(feed).select("ingest_date", "id", *TRACKED_FIELDS)
+    snaps = materialize(day_snapshots(feed).select("ingest_date", "id", *TRACKED_FIELDS))
     pairs = _consecutive_days(_day_bounds(feed)).filter(F.col("prev_date").isNotNull())
     cur = snaps.join(pairs, "ingest_date", "inner")
     to_next = pairs.select(F.col("ingest_date").alias("_next"), F.col("prev_date").alias("ingest_date"))
@@ -216,7 +218,7 @@ def _running(df: DataFrame, col: str, name: str, order: str = "ingest_date") ->
 def daily_catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: ids landed, new ids, ids gone since the previous day, running distinct total."""
     feed = tables.feed(spark, data_dir)
-    day_ids = require_fields(feed).select("ingest_date", "id").distinct()
+    day_ids = materialize(require_fields(feed).select("ingest_date", "id").distinct())
     days = _consecutive_days(day_ids.select("ingest_date").distinct())
     landed = day_ids.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("landed_ids"))
     new = day_ids.groupBy("id").agg(F.min("ingest_date").alias("ingest_date")).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("new_ids"))
@@ -270,7 +272,7 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     days = _day_bounds(feed)
     bronze = _running(days.join(feed.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("_rows")), "ingest_date", "left"),
                       "_rows", "bronze_records").drop("_rows")
-    intervals = _silver_intervals(feed)
+    intervals = materialize(_silver_intervals(feed))
     firsts = intervals.groupBy("id").agg(F.min("ingest_date").alias("ingest_date")).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("_new"))
     silver = _running(days.join(firsts, "ingest_date", "left"), "_new", "silver_records").drop("_new")
     parts = _active_keys_per_day(intervals, [PARTITION_COLUMN], days, "silver_partitions")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brewlake.functions.text import digits_only, nfkc_fold, url_host
 from brewlake.operators.components import connected_components
 from brewlake.plans.silver import feed_silver_frame
-from brewlake.session import checkpoint_root
+from brewlake.session import materialize
 from brewlake.sources import tables
 
 
@@ -74,8 +74,8 @@ def duplicate_clusters(silver: DataFrame, labels: DataFrame) -> DataFrame:
 
 def duplicate_brewery_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of silver ids that are one real brewery, following candidate and reviewed pairs."""
-    checkpoint_root(spark)
-    return duplicate_clusters(feed_silver_frame(spark, data_dir), tables.pair_labels(spark, data_dir))
+    silver = materialize(feed_silver_frame(spark, data_dir).select("id", "name", "city", "country", "state"))
+    return duplicate_clusters(silver, tables.pair_labels(spark, data_dir))
 
 
 FEATURES = ["name_sim", "name_overlap", "same_city", "same_state", "same_country", "same_postal",
@@ -135,8 +135,7 @@ def classify_pairs(silver: DataFrame, labels: DataFrame) -> DataFrame:
 
 def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every labelled pair of silver breweries with a model trained on the non-held-out labels."""
-    checkpoint_root(spark)
-    return classify_pairs(feed_silver_frame(spark, data_dir), tables.pair_labels(spark, data_dir))
+    return classify_pairs(materialize(feed_silver_frame(spark, data_dir)), tables.pair_labels(spark, data_dir))
 
 
 def approx_distinct_ids_by_location(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

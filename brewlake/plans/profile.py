@@ -17,6 +17,7 @@ from brewlake.functions.text import (
 from brewlake.operators.aggregate import count_by, rollup_counts, share_within
 from brewlake.plans.silver import feed_silver_frame
 from brewlake.schema import FEED_TEXT_COLUMNS
+from brewlake.session import materialize
 from brewlake.sources import tables
 
 # Degrees a coordinate may sit from its location's reference point.
@@ -50,7 +51,7 @@ def location_reference(silver: DataFrame) -> DataFrame:
 
 def coordinate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver breweries whose coordinates are missing, zero, out of range, swapped or far from their state."""
-    silver = feed_silver_frame(spark, data_dir).select("id", "country", "state", "latitude", "longitude")
+    silver = materialize(feed_silver_frame(spark, data_dir).select("id", "country", "state", "latitude", "longitude"))
     ref = location_reference(silver)
     j = silver.join(ref, ["country", "state"], "left")
     lat, lon, rlat, rlon = F.col("latitude"), F.col("longitude"), F.col("_ref_lat"), F.col("_ref_lon")

@@ -59,3 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A path for one run's outputs, unique under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the shared
+    checkpoint folder, so later branches read it instead of re-running its shuffles,
+    and a lost executor costs a re-read rather than a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
