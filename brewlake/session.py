@@ -67,3 +67,35 @@ def materialize(df):
     and a lost executor costs a re-read rather than a recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Python functions run by executors (pandas UDFs, ``mapInPandas`` writers,
+    the paged source) are pickled by reference to their module, so the
+    workers must import ``brewlake``. The package's source is zipped once per
+    application and added with ``addPyFile``, which Spark copies to each
+    executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import brewlake
+
+    pkg = os.path.dirname(os.path.abspath(brewlake.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="brewlake-pkg-"), "brewlake.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

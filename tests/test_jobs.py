@@ -68,6 +68,9 @@ def test_silver_audit_counts(spark, sf001, tmp_path):
     from brewlake.operators.clean import require_fields
     from brewlake.sources.landed import records
     recs = records(pages, keep=["path"])
+    bronze = jobs.report_from_profile(jobs.profile_layers(spark, lambda: pages, run.path, "/nonexistent", run.table,
+                                      spark.createDataFrame([], "brewery_type string, state string, country string, count bigint")))
+    assert c["bronze_records"] == bronze.first()["bronze_records"]
     assert c["records"] == recs.count()
     assert c["valid_records"] == require_fields(recs).count()
     assert c["silver_rows"] == run.table.count() > 0
