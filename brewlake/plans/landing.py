@@ -65,7 +65,13 @@ def bronze_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_schema_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records read against the declared schema; values of the wrong JSON kind read as null and are named."""
-    d = documents(tables.landed_pages(spark, data_dir)).filter(F.col("kind") == "array")
+    return read_declared(tables.landed_pages(spark, data_dir))
+
+
+def read_declared(pages: DataFrame) -> DataFrame:
+    """Elements of array bodies against the declared schema (coordinates numbers, the
+    rest strings): a field fits when null, absent or of its kind; misfits read as null."""
+    d = documents(pages).filter(F.col("kind") == "array")
     el = d.select("path", F.posexplode("_elements").alias("position", "_el"))
     cols, misfits = [], []
     for f in RECORD_FIELDS:

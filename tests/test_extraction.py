@@ -48,3 +48,29 @@ def test_totals_need_an_integer_in_an_object(spark):
     meta = spark.createDataFrame(rows, "run_id long, attempt int, status_code int, body string")
     got = {r.run_id: r.total for r in extraction.reported_totals(meta).collect()}
     assert got == {1: 170, 6: 12}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_run_volume_anomalies(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
+    assert_same(extraction.run_volume_anomalies(spark, d), duck(d, reference_sql.load("run_volume_anomalies")))
+
+
+def test_latency_quantiles_within_allowed_ranks(spark, sf001):
+    import math
+    import pandas as pd
+    log = pd.read_parquet(f"{sf001}/fetch_log.parquet").drop_duplicates("request_id")
+    runs = pd.read_parquet(f"{sf001}/runs.parquet")[["run_id", "source"]]
+    log = log.merge(runs, on="run_id", how="left")
+    log["outcome"] = log["error"].map(lambda e: "ok" if e is None or pd.isna(e) else ("timeout" if e == "timeout" else "error"))
+    got = extraction.approx_fetch_latency_quantiles(spark, sf001).collect()
+    assert len(got) == log.groupby(["source", "outcome"]).ngroups
+    for r in got:
+        vals = sorted(log[(log.source == r.source) & (log.outcome == r.outcome)]["latency_ms"])
+        n = len(vals)
+        assert r.requests == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            slack = max(1, int(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(k - target) <= slack for k in ranks), (r, q)

@@ -28,3 +28,7 @@ def test_gold_sums_to_silver(spark, sf001):
     g = silver.gold_from_silver(s)
     assert g.agg({"count": "sum"}).first()[0] == s.count()
     assert g.filter("count < 1").count() == 0
+
+
+def test_partition_layout_reads_back_written_folders(spark, sf001):
+    assert_same(silver.silver_partition_layout(spark, sf001), duck(sf001, reference_sql.load("silver_partition_layout")))
