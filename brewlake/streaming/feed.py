@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brewlake.plans.history import merge_latest
 from brewlake.plans.silver import gold_from_silver, silver_from_feed
 from brewlake.schema import PARTITION_COLUMN
-from brewlake.session import new_work_dir
+from brewlake.session import materialize, new_work_dir
 from brewlake.sources import versioned
 from brewlake.streaming.runner import drain, table_stream
 
@@ -76,37 +76,73 @@ def stream_gold_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.read_current(spark, f"{root}/gold", like)
 
 
-def _day_counter(spark: SparkSession, state_root: str):
+ID_STATE = "ingest_date string, country string, id string, rows bigint"
+DAY_COUNTS = "ingest_date string, country string, rows bigint, distinct_ids bigint"
+
+
+def daily_counts(state: DataFrame) -> DataFrame:
+    """Rows and exact distinct ids per landing day and country from per-id state."""
+    return state.groupBy("ingest_date", "country").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count("id").alias("distinct_ids"))
+
+
+def _day_counter(spark: SparkSession, root: str, late_days: int):
+    state_root, clock_root, final_root = f"{root}/state", f"{root}/clock", f"{root}/final"
+
     def count(batch: DataFrame, batch_id: int) -> None:
         if versioned.committed_batch(state_root) >= batch_id:
             return
+        seen = batch.agg(F.max("landed_at")).first()[0]
+        clock = versioned.read_current(spark, clock_root, spark.createDataFrame([], "landed_at timestamp"))
+        before = clock.first()[0] if clock is not None and not clock.isEmpty() else None
+        now = max(x for x in (seen, before) if x is not None) if (seen or before) else None
+        if now is not None and now != before:
+            versioned.commit(spark.createDataFrame([(now,)], "landed_at timestamp"), clock_root)
         part = batch.groupBy("ingest_date", "country", "id").agg(F.count(F.lit(1)).alias("rows"))
-        existing = versioned.read_current(spark, state_root, part)
+        existing = versioned.read_current(spark, state_root, spark.createDataFrame([], ID_STATE))
         merged = part if existing is None else existing.unionByName(part).groupBy("ingest_date", "country", "id").agg(
             F.sum("rows").cast("bigint").alias("rows"))
-        versioned.commit(merged, state_root, None, batch_id)
+        if now is not None:
+            # A landing day can still receive rows until `late_days` days after it ends.
+            closed = F.date_add(F.to_date("ingest_date", "yyyyMMdd"), late_days + 1) <= F.to_date(F.lit(now))
+        else:
+            closed = F.lit(False)
+        merged = materialize(merged.withColumn("_closed", F.coalesce(closed, F.lit(False))))
+        daily_counts(merged.filter("_closed")).write.mode("overwrite").parquet(f"{final_root}/batch={batch_id}")
+        versioned.commit(merged.filter(~F.col("_closed")).drop("_closed"), state_root, None, batch_id)
 
     return count
 
 
-def daily_counts(state: DataFrame) -> DataFrame:
-    """Rows and exact distinct ids per landing day and country from the per-id state."""
-    return state.groupBy("ingest_date", "country").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count("id").alias("distinct_ids"))
+def landing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Finalized days plus the days still open, as one table of counts."""
+    live = versioned.read_current(spark, f"{root}/state", spark.createDataFrame([], ID_STATE))
+    out = daily_counts(live) if live is not None else spark.createDataFrame([], DAY_COUNTS)
+    try:
+        final = spark.read.schema(DAY_COUNTS).parquet(f"{root}/final").select(*out.columns)
+        out = out.unionByName(final)
+    except Exception:  # no day has been finalized yet
+        pass
+    return out.groupBy("ingest_date", "country").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("distinct_ids").cast("bigint").alias("distinct_ids"))
+
 
+def run_landing_counts(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None,
+                       late_days: int = 6) -> DataFrame:
+    """Count streamed rows per landing day and country, folding in rows up to ``late_days`` late.
 
-def run_landing_counts(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Fold each micro-batch into per (day, country, id) row counts; late rows land in their own day."""
-    rows = table_stream(spark, source_dir, "brewery_feed", max_files).select("ingest_date", "country", "id")
-    drain(rows.writeStream.foreachBatch(_day_counter(spark, state_root)), checkpoint)
-    like = spark.createDataFrame([], "ingest_date string, country string, id string, rows bigint")
-    return daily_counts(versioned.read_current(spark, state_root, like))
+    Per-id state is kept only for days that can still receive rows; older
+    days are finalized into the output (written per batch id, so a replayed
+    batch rewrites the same folder) and dropped from state.
+    """
+    rows = table_stream(spark, source_dir, "brewery_feed", max_files).select("ingest_date", "country", "id", "landed_at")
+    drain(rows.writeStream.foreachBatch(_day_counter(spark, root, late_days)), f"{root}/checkpoint")
+    return landing_counts(spark, root)
 
 
 def stream_landing_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed bronze rows and distinct ids per landing day and country, late rows included."""
-    root = new_work_dir(spark, "stream-daily")
-    return run_landing_counts(spark, data_dir, f"{root}/state", f"{root}/checkpoint")
+    return run_landing_counts(spark, data_dir, new_work_dir(spark, "stream-daily"))
 
 
 STATE_COLUMNS = "id string, last_landed timestamp, newest_before timestamp, newest_at_last timestamp"

@@ -48,11 +48,32 @@ def test_silver_upsert_and_gold(spark, split_feed, tmp_path):
     _same(gold, silver.gold_from_silver(want))
 
 
+def _by_landing_time(feed, folder, parts=6):
+    """Write ``feed`` as ``parts`` files in landed_at order, one after another."""
+    bounds = feed.select(F.percentile_approx("landed_at", [i / parts for i in range(1, parts)])).first()[0]
+    edges = [None, *bounds, None]
+    for i in range(len(edges) - 1):
+        part = feed
+        if edges[i] is not None:
+            part = part.filter(F.col("landed_at") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("landed_at") < edges[i + 1])
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "brewery_feed"))
+        time.sleep(0.05)
+
+
 def test_landing_counts(spark, split_feed, tmp_path):
-    src, feed = split_feed
-    got = sfeed.run_landing_counts(spark, src, str(tmp_path / "s"), str(tmp_path / "c"), max_files=1)
+    _, feed = split_feed
+    src = str(tmp_path / "ordered")
+    _by_landing_time(feed, src)
+    root = str(tmp_path / "run")
+    got = sfeed.run_landing_counts(spark, src, root, max_files=1)
     want = feed.groupBy("ingest_date", "country").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"))
     _same(got, want)
+    assert spark.read.parquet(f"{root}/final").count() > 0
+    from brewlake.sources import versioned
+    live_days = versioned.read_current(spark, f"{root}/state", spark.createDataFrame([], sfeed.ID_STATE)).select("ingest_date").distinct().count()
+    assert live_days < feed.select("ingest_date").distinct().count()
 
 
 def test_late_version_alerts(spark, split_feed, tmp_path):
