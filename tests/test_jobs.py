@@ -21,6 +21,10 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck(sf001, reference_sql.load(sql)))
 
 
+def test_layer_profile_matches_reference_sql(spark, sf001):
+    assert_same(jobs.quality_layer_profile(spark, sf001), duck(sf001, reference_sql.load("landed_layer_profile")))
+
+
 def test_layer_profile(spark, sf001):
     prof = {r["layer"]: r for r in jobs.quality_layer_profile(spark, sf001).collect()}
     assert prof["silver"]["columns"] == 18 and prof["gold"]["columns"] == 4
