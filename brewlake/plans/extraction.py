@@ -270,3 +270,29 @@ def approx_fetch_latency_quantiles(spark: SparkSession, data_dir: str, accuracy:
         F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return g.select("source", "outcome", "requests",
                     F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
+
+
+def landing_freshness(spark: SparkSession, data_dir: str, stale_hours: float = 48.0) -> DataFrame:
+    """Per source: its last run, last successful run, runs since then, and hours since its
+    last landed file, measured from the latest event in the logs (a run starting or ending,
+    or a file landing); ``stale`` when no file landed within ``stale_hours`` of that moment."""
+    runs = tables.runs(spark, data_dir)
+    files = tables.landed_pages(spark, data_dir).groupBy("run_id").agg(F.max("landed_at").alias("_last_file"))
+    now = runs.join(files, "run_id", "left").agg(
+        F.greatest(F.max("started_at"), F.max("ended_at"), F.max("_last_file"))).first()[0]
+    r = runs.join(files, "run_id", "left")
+    ok = F.col("state") == "success"
+    g = r.groupBy("source").agg(
+        F.max("started_at").alias("last_run_started"),
+        F.max(F.when(ok, F.col("started_at"))).alias("last_success_started"),
+        F.max("_last_file").alias("last_landed_at"),
+        F.count(F.lit(1)).alias("runs"))
+    after = r.join(g.select("source", "last_success_started"), "source") \
+        .filter(F.col("last_success_started").isNull() | (F.col("started_at") > F.col("last_success_started"))) \
+        .groupBy("source").agg(F.count(F.lit(1)).alias("runs_since_success"))
+    out = g.join(after, "source", "left").withColumn("runs_since_success", F.coalesce("runs_since_success", F.lit(0)).cast("bigint"))
+    hours = (F.unix_micros(F.lit(now)) - F.unix_micros("last_landed_at")).cast("double") / 3.6e9
+    return out.select(
+        "source", "runs", "last_run_started", "last_success_started", "runs_since_success", "last_landed_at",
+        hours.alias("hours_since_landing"),
+        (F.col("last_landed_at").isNull() | (hours > stale_hours)).alias("stale"))

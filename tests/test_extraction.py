@@ -17,6 +17,7 @@ CASES = [
     (extraction.fetch_error_rates_hourly, "fetch_error_rates_hourly"),
     (extraction.slowest_requests_top, "slowest_requests_top"),
     (extraction.planned_vs_landed_ids, "planned_vs_landed_ids"),
+    (extraction.landing_freshness, "landing_freshness"),
 ]
 
 
