@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.plans.history import merge_latest
+from brewlake.operators.dedup import latest_per_key
 from brewlake.plans.silver import gold_from_silver, silver_from_feed
-from brewlake.schema import PARTITION_COLUMN
+from brewlake.schema import FEED_ORDER, PARTITION_COLUMN
 from brewlake.session import materialize, new_work_dir
 from brewlake.sources import versioned
 from brewlake.streaming.runner import drain, table_stream
@@ -38,26 +38,53 @@ def stream_bronze_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bronze_dedup(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
 
 
-def _upserter(spark: SparkSession, silver_root: str, gold_root: str | None):
+def current_silver(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """Silver as of the last processed micro-batch: the compacted base and every newer
+    delta, one row per id (latest landing wins)."""
+    base = versioned.read_current(spark, f"{root}/base", like)
+    upto = versioned.committed_batch(f"{root}/base")
+    parts = [] if base is None else [base]
+    try:
+        deltas = spark.read.parquet(f"{root}/deltas")
+        parts.append(deltas.filter(F.col("batch") > upto).select(*like.columns))
+    except Exception:  # no micro-batch has written a delta yet
+        pass
+    if not parts:
+        return like.limit(0)
+    if len(parts) == 1 and base is not None:
+        return base
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return latest_per_key(union, ["id"], FEED_ORDER)
+
+
+def _upserter(spark: SparkSession, root: str, gold_root: str | None, compact_every: int):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         update = silver_from_feed(batch)
-        if versioned.committed_batch(silver_root) < batch_id:
-            existing = versioned.read_current(spark, silver_root, update)
-            merged = update if existing is None else merge_latest(existing, update)
-            versioned.commit(merged, silver_root, PARTITION_COLUMN, batch_id)
+        update.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+        due = (batch_id + 1) % compact_every == 0
+        if due and versioned.committed_batch(f"{root}/base") < batch_id:
+            versioned.commit(current_silver(spark, root, update), f"{root}/base", PARTITION_COLUMN, batch_id)
         if gold_root is not None and versioned.committed_batch(gold_root) < batch_id:
-            silver = versioned.read_current(spark, silver_root, update)
-            versioned.commit(gold_from_silver(silver), gold_root, None, batch_id)
+            versioned.commit(gold_from_silver(current_silver(spark, root, update)), gold_root, None, batch_id)
 
     return upsert
 
 
 def run_silver_upsert(spark: SparkSession, source_dir: str, silver_root: str, checkpoint: str,
-                      gold_root: str | None = None, max_files: int | None = None) -> None:
-    """Upsert each micro-batch of bronze rows into the stored silver table (latest row per id
-    wins whatever the arrival order); optionally refresh gold after each batch."""
+                      gold_root: str | None = None, max_files: int | None = None, compact_every: int = 10) -> None:
+    """Upsert each micro-batch of bronze rows into silver, merge-on-read.
+
+    A micro-batch writes only its own latest row per id, as a delta folder
+    named by its batch id (a replay rewrites the same folder). Readers take
+    the latest row per id over the compacted base and the newer deltas; every
+    ``compact_every`` batches the merge is written as a new base. Arrival
+    order does not matter: the latest row by landing order always wins.
+    Optionally gold is refreshed from silver after each batch.
+    """
     rows = table_stream(spark, source_dir, "brewery_feed", max_files)
-    drain(rows.writeStream.foreachBatch(_upserter(spark, silver_root, gold_root)), checkpoint)
+    drain(rows.writeStream.foreachBatch(_upserter(spark, silver_root, gold_root, compact_every)), checkpoint)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +92,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-silver")
     run_silver_upsert(spark, data_dir, f"{root}/silver", f"{root}/checkpoint")
     like = silver_from_feed(spark.read.parquet(f"{data_dir}/brewery_feed.parquet"))
-    return versioned.read_current(spark, f"{root}/silver", like)
+    return current_silver(spark, f"{root}/silver", like)
 
 
 def stream_gold_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,13 @@ def test_bronze_dedup(spark, split_feed, tmp_path):
 
 def test_silver_upsert_and_gold(spark, split_feed, tmp_path):
     src, feed = split_feed
-    sfeed.run_silver_upsert(spark, src, str(tmp_path / "s"), str(tmp_path / "c"), gold_root=str(tmp_path / "g"), max_files=2)
+    sfeed.run_silver_upsert(spark, src, str(tmp_path / "s"), str(tmp_path / "c"), gold_root=str(tmp_path / "g"),
+                            max_files=2, compact_every=2)
     want = silver.silver_from_feed(feed)
     from brewlake.sources import versioned
-    got = versioned.read_current(spark, str(tmp_path / "s"), want)
+    got = sfeed.current_silver(spark, str(tmp_path / "s"), want)
     _same(got, want)
+    assert versioned.committed_batch(str(tmp_path / "s" / "base")) >= 1
     gold = versioned.read_current(spark, str(tmp_path / "g"), silver.gold_from_silver(want))
     _same(gold, silver.gold_from_silver(want))
 
