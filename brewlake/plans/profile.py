@@ -14,7 +14,7 @@ from brewlake.functions.text import (
     case_fold, code_shape, digits_only, has_other_outer_space, is_present, nfc_fold, space_trim,
     strip_white_space, url_host,
 )
-from brewlake.operators.aggregate import count_by, rollup_counts, share_within
+from brewlake.operators.aggregate import count_by, lower_median_by, rollup_counts, share_within
 from brewlake.plans.silver import feed_silver_frame
 from brewlake.schema import FEED_TEXT_COLUMNS
 from brewlake.session import materialize
@@ -40,13 +40,14 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_reference(silver: DataFrame) -> DataFrame:
-    """Per (country, state): lower medians of latitude and longitude over usable coordinates."""
+    """Per (country, state): exact lower medians of latitude and longitude over usable
+    coordinates, in memory bounded per location even for a very large one."""
     usable = silver.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                            & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-    return usable.groupBy("country", "state").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latitude)").alias("_ref_lat"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY longitude)").alias("_ref_lon"),
-    )
+    keys = ["country", "state"]
+    lat = lower_median_by(usable, keys, "latitude", "_ref_lat")
+    lon = lower_median_by(usable, keys, "longitude", "_ref_lon")
+    return lat.join(lon, keys)
 
 
 def coordinate_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,21 @@ def test_cleaning_and_dedup_are_idempotent(spark):
     once = _silver(raw)
     twice = with_partition_key(latest_per_key(require_fields(once.drop("location_partition")), ["id"], ["ingest_date", "seq"]))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_lower_median_matches_brute_force(spark):
+    from brewlake.operators.aggregate import lower_median_by
+    rng = random.Random(11)
+    rows = []
+    for g, n in (("big", 25000), ("even", 4), ("odd", 5), ("one", 1), ("ties", 9)):
+        for i in range(n):
+            v = 7.0 if g == "ties" and i < 6 else round(rng.uniform(-90, 90), 3)
+            rows.append((g, v))
+    rows.append(("big", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in lower_median_by(df, ["g"], "v", "m", accuracy=1000).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        want[g] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
