@@ -71,27 +71,51 @@ def silver_upsert_merge(spark: SparkSession, data_dir: str, day: str | None = No
     return upsert_day(spark, feed, root, day)
 
 
-def _tracked_equal(a_prefix: str = "", b_prefix: str = "_prev_"):
-    return reduce(lambda x, y: x & y, [F.col(a_prefix + c).eqNullSafe(F.col(b_prefix + c)) for c in TRACKED_FIELDS])
+def _same_tracked(a, b):
+    """Null-safe equality of the tracked attributes of two structs."""
+    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in TRACKED_FIELDS])
 
 
 def version_history(feed: DataFrame) -> DataFrame:
     """One row per version of each id: a new version starts wherever the tracked
-    attributes differ from the previous valid row (null equals null)."""
-    # Exact copies are collapsed first (combined map-side), so a row landed many
-    # times reaches the per-id window once; they could not start a version anyway.
-    valid = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER).distinct()
-    w = Window.partitionBy("id").orderBy(*FEED_ORDER)
-    lagged = valid.select("id", *TRACKED_FIELDS, "ingest_date",
-                          *[F.lag(c).over(w).alias("_prev_" + c) for c in TRACKED_FIELDS],
-                          F.row_number().over(w).alias("_rn"))
-    starts = lagged.filter((F.col("_rn") == 1) | ~_tracked_equal())
-    wv = Window.partitionBy("id").orderBy("_rn")
-    return starts.select(
-        "id", F.row_number().over(wv).cast("int").alias("version"), *TRACKED_FIELDS,
+    attributes differ from the previous valid row (null equals null).
+
+    No window spans all rows of an id. Rows are compared within (id, landing
+    day); each day's first row is compared with the previous day's last row
+    through a one-row-per-day summary; version numbers add the starts of
+    earlier days to the rank within the day. A very frequent id is thus
+    spread over its landing days, and only per-day summaries are ordered
+    per id.
+    """
+    inner = [c for c in FEED_ORDER if c != "ingest_date"]
+    # Exact copies are collapsed first (combined map-side): they cannot start a version.
+    rows = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER).distinct()
+    attrs = F.struct(*TRACKED_FIELDS)
+    wd = Window.partitionBy("id", "ingest_date").orderBy(*inner)
+    whole_day = wd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x = rows.select("id", "ingest_date", *TRACKED_FIELDS, attrs.alias("_a"),
+                    F.lag(attrs).over(wd).alias("_p"), F.row_number().over(wd).alias("_r"),
+                    F.last(attrs).over(whole_day).alias("_day_last"))
+    x = x.withColumn("_in_day", (F.col("_r") > 1) & ~_same_tracked(F.col("_a"), F.col("_p")))
+    # Only each day's first row and the in-day changes can start a version.
+    cand = materialize(x.filter((F.col("_r") == 1) | F.col("_in_day")).drop("_p"))
+    days = cand.groupBy("id", "ingest_date").agg(
+        F.count_if("_in_day").alias("_n_in_day"),
+        F.min_by("_a", "_r").alias("_first"), F.min_by("_day_last", "_r").alias("_last"))
+    w = Window.partitionBy("id").orderBy("ingest_date")
+    days = days.withColumn("_prev_last", F.lag("_last").over(w))
+    days = days.withColumn("_boundary", F.col("_prev_last").isNull() | ~_same_tracked(F.col("_first"), F.col("_prev_last")))
+    days = days.withColumn("_starts", F.col("_n_in_day") + F.col("_boundary").cast("int"))
+    days = days.withColumn("_before", F.coalesce(F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    days = days.withColumn("_next_day", F.min(F.when(F.col("_starts") > 0, F.col("ingest_date"))).over(w.rowsBetween(1, Window.unboundedFollowing)))
+    days = days.select("id", "ingest_date", "_boundary", "_before", "_next_day")
+    starts = cand.join(days, ["id", "ingest_date"]).filter(F.col("_in_day") | ((F.col("_r") == 1) & F.col("_boundary")))
+    ws = Window.partitionBy("id", "ingest_date").orderBy("_r")
+    out = starts.select(
+        "id", (F.col("_before") + F.row_number().over(ws)).cast("int").alias("version"), *TRACKED_FIELDS,
         F.col("ingest_date").alias("valid_from"),
-        F.lead("ingest_date").over(wv).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        F.coalesce(F.lead("ingest_date").over(ws), F.col("_next_day")).alias("valid_to"))
+    return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,24 @@ def test_repeated_merge_is_a_no_op(spark, sf0001, tmp_path):
     once = history.upsert_day(spark, feed, root, days[2])
     want = silver.silver_from_feed(feed.filter(F.col("ingest_date") <= days[2]))
     assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
+
+
+def test_versions_within_and_across_days(spark):
+    from datetime import datetime
+    from brewlake.schema import FEED_COLUMNS
+
+    def row(i, name, day, t):
+        # Made-up landing rows of one brewery; only the name and landing position change.
+        d = dict.fromkeys(FEED_COLUMNS)
+        d.update(id="b1", name=name, city="C", state="S", country="K", ingest_date=day,
+                 updated_at=datetime(2024, 1, 1, t), landed_at=datetime(2024, 1, 1, t), batch_id=1, page=1, pos=i)
+        return tuple(d[c] for c in FEED_COLUMNS)
+
+    rows = [row(0, "A", "20240101", 1), row(1, "B", "20240101", 2), row(2, "A", "20240101", 3),
+            row(3, "A", "20240102", 1), row(4, "A", "20240103", 1), row(5, "C", "20240103", 2),
+            row(6, "C", "20240104", 1), row(6, "C", "20240104", 1)]
+    schema = spark.read.parquet(f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.001/brewery_feed.parquet").schema
+    got = [(r.version, r.name, r.valid_from, r.valid_to, r.is_current)
+           for r in history.version_history(spark.createDataFrame(rows, schema)).orderBy("version").collect()]
+    assert got == [(1, "A", "20240101", "20240101", False), (2, "B", "20240101", "20240101", False),
+                   (3, "A", "20240101", "20240103", False), (4, "C", "20240103", None, True)]
