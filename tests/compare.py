@@ -15,6 +15,7 @@ import pandas as pd
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute("SET enable_progress_bar = false")
     for f in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
