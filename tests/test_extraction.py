@@ -75,3 +75,12 @@ def test_latency_quantiles_within_allowed_ranks(spark, sf001):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= slack for k in ranks), (r, q)
+
+
+def test_rejected_runs_raise_after_reporting(spark, sf001):
+    summary = extraction.ingest_summary(spark, sf001)
+    rejected = summary.filter("status = 'rejected'").count()
+    assert rejected > 0 and summary.count() == spark.read.parquet(f"{sf001}/runs.parquet").count()
+    with pytest.raises(extraction.RejectedRun):
+        extraction.reject_empty_sources(summary)
+    extraction.reject_empty_sources(summary.filter("status <> 'rejected'"))
