@@ -8,6 +8,8 @@ These plans rebuild what each run planned, fetched and landed from its logs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +143,7 @@ def reject_empty_sources(summary: DataFrame) -> DataFrame:
     """Raise after the summary is reported when any run was rejected."""
     bad = summary.filter(F.col("status") == "rejected").select("run_id").limit(20).collect()
     if bad:
+        logging.getLogger(__name__).error("runs without a catalogue total: %s", [r.run_id for r in bad])
         raise RejectedRun(f"metadata gave no total for runs {[r.run_id for r in bad]}")
     return summary
 
