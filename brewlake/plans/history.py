@@ -247,6 +247,7 @@ def daily_catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = day_ids.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("landed_ids"))
     new = day_ids.groupBy("id").agg(F.min("ingest_date").alias("ingest_date")).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("new_ids"))
     nxt = days.filter(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("ingest_date"), F.col("ingest_date").alias("_next"))
+    # One row per landing day: bounded by the calendar, not by the data.
     carried = day_ids.join(F.broadcast(nxt), "ingest_date")
     gone = carried.join(day_ids.withColumnRenamed("ingest_date", "_next"), ["_next", "id"], "left_anti") \
         .groupBy(F.col("_next").alias("ingest_date")).agg(F.count(F.lit(1)).alias("gone_ids"))

@@ -41,12 +41,14 @@ def _ingest(records_out: str, rejects_out: str):
     return ingest
 
 
-def run_bronze_incremental(spark: SparkSession, landed_root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def run_bronze_incremental(spark: SparkSession, landed_root: str, out: str, checkpoint: str, max_files: int | None = 1000) -> DataFrame:
     """Append the records of files not processed before to the table ``out/records``.
 
     Each micro-batch writes its records, and the files it could not parse,
     into a folder named by its batch id; a batch replayed after a restart
-    rewrites the same folder, so no file is lost or counted twice.
+    rewrites the same folder, so no file is lost or counted twice. At most
+    ``max_files`` files go into one micro-batch, so a large backlog is drained
+    in bounded batches.
     """
     files = landed_file_stream(spark, landed_root, max_files)
     drain(files.writeStream.foreachBatch(_ingest(f"{out}/records", f"{out}/rejects")), checkpoint)
