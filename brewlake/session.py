@@ -79,23 +79,31 @@ def ship_package(spark: SparkSession) -> None:
     the paged source) are pickled by reference to their module, so the
     workers must import ``brewlake``. The package's source is zipped once per
     application and added with ``addPyFile``, which Spark copies to each
-    executor.
+    executor. The zip is written under the shared checkpoint folder.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     import brewlake
 
+    from brewlake.sources.fs import fs_and_base
+
     pkg = os.path.dirname(os.path.abspath(brewlake.__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="brewlake-pkg-"), "brewlake.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(pkg):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{new_work_dir(spark, 'package')}/brewlake.zip"
+    filesystem, path = fs_and_base(target)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

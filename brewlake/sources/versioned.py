@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.sources.layers import read_back
-from brewlake.sources.raw_files import _fs_and_base
+from brewlake.sources.fs import fs_and_base
 
 POINTER = "_CURRENT"
 
@@ -20,7 +20,7 @@ POINTER = "_CURRENT"
 def _pointer(root: str) -> list[str]:
     from pyarrow import fs as pafs
 
-    filesystem, base = _fs_and_base(root)
+    filesystem, base = fs_and_base(root)
     info = filesystem.get_file_info(f"{base}/{POINTER}")
     if info.type != pafs.FileType.File:
         return []
@@ -57,7 +57,7 @@ def commit(df: DataFrame, root: str, partition_col: str | None = None, batch_id:
         df.hint("rebalance", partition_col).write.mode("error").partitionBy(partition_col).parquet(path)
     else:
         df.write.mode("error").parquet(path)
-    filesystem, base = _fs_and_base(root)
+    filesystem, base = fs_and_base(root)
     tmp = f"{base}/.{POINTER}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(tmp) as out:
         out.write((version if batch_id is None else f"{version} {batch_id}").encode("utf-8"))
