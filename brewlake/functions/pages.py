@@ -2,9 +2,12 @@
 
 A body counts as a page of records only when its whole text is one JSON
 value. Spark's JSON parsers stop after the first complete value and ignore
-what follows, so the body is parsed wrapped in brackets: ``[`` body ``]`` is a
-one-element array exactly when the body is a single JSON value with nothing
-after it.
+what follows, so the body is parsed as the first element of an array whose
+second and last element is a sentinel string: ``[`` body ``,"\u0000end\u0000"]``.
+Text after the body's value either breaks that array or pushes the sentinel
+out of second place (a stray ``]`` closes the array before the sentinel), so
+the parse holds exactly two elements, the sentinel last, only when the body
+is a single JSON value.
 """
 
 from __future__ import annotations
@@ -12,15 +15,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Second element appended after the body; decoded it reads NUL "end" NUL.
+SENTINEL_JSON = ',"\\u0000end\\u0000"]'
+SENTINEL = "\x00end\x00"
+
 
 def wrapped_parse(body: str = "body") -> Column:
-    """``[`` body ``]`` parsed as a VARIANT; null when that is not valid JSON."""
-    return F.expr(f"try_parse_json(concat('[', {body}, ']'))")
+    """``[`` body ``,`` sentinel ``]`` parsed as a VARIANT; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(SENTINEL_JSON)))
 
 
 def is_single(wrapped: Column) -> Column:
-    """The wrapped parse holds exactly one value: the body is one JSON value and nothing else."""
-    return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    """The body is one JSON value and nothing else: exactly two elements, the sentinel last."""
+    return (
+        wrapped.isNotNull()
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
 
 
 def whole_value(body: str = "body") -> Column:
