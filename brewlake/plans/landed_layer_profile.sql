@@ -40,9 +40,9 @@ WITH arrays AS (
   FROM landed_pages
 )
 , keys AS (
-  SELECT DISTINCT k FROM arrays, range(CAST(json_array_length(doc) AS BIGINT)) AS r(i),
-    unnest(json_keys(json_extract(doc, '$[' || i || ']'))) AS u(k)
-  WHERE json_type(json_extract(doc, '$[' || i || ']')) = 'OBJECT'
+  SELECT DISTINCT k
+  FROM (SELECT unnest(CAST(doc AS JSON[])) AS el FROM arrays) e, unnest(json_keys(el)) AS u(k)
+  WHERE json_type(el) = 'OBJECT'
 ), corrupt AS (
   SELECT count(*) > 0 AS some_corrupt FROM landed_pages
   WHERE length(body) > 0 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END), '') <> 'ARRAY'
