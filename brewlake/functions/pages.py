@@ -40,11 +40,6 @@ def whole_value(body: str = "body") -> Column:
     return F.when(is_single(w), F.try_variant_get(w, "$[0]", "variant"))
 
 
-def array_elements(value: Column) -> Column:
-    """The elements of a VARIANT array, or null when it is not an array."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def is_object(v: Column) -> Column:
     return F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
 

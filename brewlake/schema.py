@@ -1,7 +1,5 @@
 """Column lists and types shared by the operators."""
 
-from pyspark.sql import types as T
-
 # The sixteen fields of one brewery record as the paged source serves it.
 RECORD_FIELDS = [
     "id", "name", "brewery_type", "address_1", "address_2", "address_3",
@@ -32,10 +30,3 @@ FEED_TEXT_COLUMNS = [c for c in RECORD_FIELDS if c not in NUMERIC_FIELDS]
 PARTITION_COLUMN = "location_partition"
 GOLD_DIMENSIONS = ["brewery_type", "state", "country"]
 
-
-def record_struct() -> T.StructType:
-    """Declared schema of one record: coordinates as doubles, the rest strings."""
-    return T.StructType([
-        T.StructField(f, T.DoubleType() if f in NUMERIC_FIELDS else T.StringType(), True)
-        for f in RECORD_FIELDS
-    ])

@@ -79,3 +79,10 @@ def test_silver_audit_counts(spark, sf001, tmp_path):
     assert c["valid_records"] == require_fields(recs).count()
     assert c["silver_rows"] == run.table.count() > 0
     assert c["bodies"] == pages.count() and c["corrupt_bodies"] >= 0
+
+
+def test_silver_from_pages_equals_the_written_table(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/landed_pages.parquet")
+    lazy = jobs.silver_from_pages(pages)
+    written = jobs.run_silver(spark, pages, str(tmp_path / "silver")).table
+    assert lazy.count() == written.count() and lazy.exceptAll(written).count() == 0
