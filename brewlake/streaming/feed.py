@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brewlake.operators.dedup import latest_per_key
 from brewlake.plans.silver import gold_from_silver, silver_from_feed
-from brewlake.schema import FEED_ORDER, PARTITION_COLUMN
+from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN
 from brewlake.session import materialize, new_work_dir
 from brewlake.sources import versioned
 from brewlake.streaming.runner import drain, table_stream
@@ -59,15 +59,45 @@ def current_silver(spark: SparkSession, root: str, like: DataFrame) -> DataFrame
     return latest_per_key(union, ["id"], FEED_ORDER)
 
 
+def _previous_rows(spark: SparkSession, root: str, ids: DataFrame, like: DataFrame, before_batch: int) -> DataFrame:
+    """Silver rows of ``ids`` as they stood before micro-batch ``before_batch``: only those
+    ids are read from the base and the older deltas and deduplicated."""
+    base = versioned.read_current(spark, f"{root}/base", like)
+    upto = versioned.committed_batch(f"{root}/base")
+    parts = [] if base is None else [base.join(ids, "id", "left_semi")]
+    try:
+        deltas = spark.read.parquet(f"{root}/deltas")
+        parts.append(deltas.filter((F.col("batch") > upto) & (F.col("batch") < before_batch))
+                     .select(*like.columns).join(ids, "id", "left_semi"))
+    except Exception:  # no delta written yet
+        pass
+    if not parts:
+        return like.limit(0)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return latest_per_key(union, ["id"], FEED_ORDER)
+
+
 def _upserter(spark: SparkSession, root: str, gold_root: str | None, compact_every: int):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        update = silver_from_feed(batch)
-        update.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+        delta_path = f"{root}/deltas/batch={batch_id}"
+        silver_from_feed(batch).write.mode("overwrite").parquet(delta_path)
+        update = spark.read.parquet(delta_path)
+        if gold_root is not None and versioned.committed_batch(gold_root) < batch_id:
+            # Each id of the batch adds one to the group of its new silver row and takes
+            # one from the group of its old row; unchanged ids cancel out.
+            old = _previous_rows(spark, root, update.select("id").distinct(), update, batch_id)
+            new = latest_per_key(old.unionByName(update), ["id"], FEED_ORDER)
+            change = new.select(*GOLD_DIMENSIONS, F.lit(1).alias("count")) \
+                .unionByName(old.select(*GOLD_DIMENSIONS, F.lit(-1).alias("count")))
+            gold = versioned.read_current(spark, gold_root, gold_from_silver(update.limit(0)))
+            merged = change if gold is None else gold.unionByName(change)
+            merged = merged.groupBy(*GOLD_DIMENSIONS).agg(F.sum("count").cast("bigint").alias("count"))
+            versioned.commit(merged.filter(F.col("count") != 0), gold_root, None, batch_id)
         due = (batch_id + 1) % compact_every == 0
         if due and versioned.committed_batch(f"{root}/base") < batch_id:
             versioned.commit(current_silver(spark, root, update), f"{root}/base", PARTITION_COLUMN, batch_id)
-        if gold_root is not None and versioned.committed_batch(gold_root) < batch_id:
-            versioned.commit(gold_from_silver(current_silver(spark, root, update)), gold_root, None, batch_id)
 
     return upsert
 
@@ -81,7 +111,8 @@ def run_silver_upsert(spark: SparkSession, source_dir: str, silver_root: str, ch
     the latest row per id over the compacted base and the newer deltas; every
     ``compact_every`` batches the merge is written as a new base. Arrival
     order does not matter: the latest row by landing order always wins.
-    Optionally gold is refreshed from silver after each batch.
+    Optionally gold is kept current after each batch from the batch's ids
+    alone: +1 for each id's new row, -1 for its previous one.
     """
     rows = table_stream(spark, source_dir, "brewery_feed", max_files)
     drain(rows.writeStream.foreachBatch(_upserter(spark, silver_root, gold_root, compact_every)), checkpoint)

@@ -25,22 +25,31 @@ def split_feed(spark, sf0001, tmp_path_factory):
     return str(d), feed
 
 
-def _two_runs(run, *args):
-    """Run a job over the first files, stop, then restart it over the rest."""
-    run(*args, max_files=2)
-    return run(*args, max_files=2)
+def _in_two_stages(feed, folder, run):
+    """Land the first half of the files, run the job, land the rest, run it again:
+    the second run restarts from the first run's checkpoint."""
+    halves = feed.randomSplit([0.5, 0.5], seed=3)
+    target = os.path.join(folder, "brewery_feed")
+    halves[0].repartition(3).write.mode("append").parquet(target)
+    run()
+    halves[1].repartition(3).write.mode("append").parquet(target)
+    return run()
 
 
 def test_bronze_dedup(spark, split_feed, tmp_path):
-    src, feed = split_feed
-    out = sfeed.run_bronze_dedup(spark, src, str(tmp_path / "t"), str(tmp_path / "c"), max_files=2)
+    _, feed = split_feed
+    src = str(tmp_path / "src")
+    # Copies of rows land again in the second stage, after the first run stopped.
+    out = _in_two_stages(feed.unionByName(feed.filter("pos % 7 = 0")), src, lambda: sfeed.run_bronze_dedup(
+        spark, src, str(tmp_path / "t"), str(tmp_path / "c"), max_files=2))
     _same(out.select(*feed.columns), feed.distinct())
 
 
 def test_silver_upsert_and_gold(spark, split_feed, tmp_path):
-    src, feed = split_feed
-    sfeed.run_silver_upsert(spark, src, str(tmp_path / "s"), str(tmp_path / "c"), gold_root=str(tmp_path / "g"),
-                            max_files=2, compact_every=2)
+    _, feed = split_feed
+    src = str(tmp_path / "src")
+    _in_two_stages(feed, src, lambda: sfeed.run_silver_upsert(
+        spark, src, str(tmp_path / "s"), str(tmp_path / "c"), gold_root=str(tmp_path / "g"), max_files=2, compact_every=2))
     want = silver.silver_from_feed(feed)
     from brewlake.sources import versioned
     got = sfeed.current_silver(spark, str(tmp_path / "s"), want)
@@ -48,6 +57,7 @@ def test_silver_upsert_and_gold(spark, split_feed, tmp_path):
     assert versioned.committed_batch(str(tmp_path / "s" / "base")) >= 1
     gold = versioned.read_current(spark, str(tmp_path / "g"), silver.gold_from_silver(want))
     _same(gold, silver.gold_from_silver(want))
+    assert versioned.committed_batch(str(tmp_path / "g")) >= versioned.committed_batch(str(tmp_path / "s" / "base")) >= 1
 
 
 def _by_landing_time(feed, folder, parts=6):
