@@ -208,6 +208,9 @@ ALERT_COLUMNS = ["id", "batch_id", "page", "pos", "landed_at", "updated_at", "ne
 
 
 def _alerter(spark: SparkSession, state_root: str, alerts_root: str):
+    """Per micro-batch: alerts appended to their own batch folder (a replay rewrites it),
+    and the per-id state (newest landing time, newest versions before and at it) committed
+    with the batch id, so a replayed batch is recognised."""
     def alert(batch: DataFrame, batch_id: int) -> None:
         if versioned.committed_batch(state_root) >= batch_id:
             return
@@ -223,11 +226,11 @@ def _alerter(spark: SparkSession, state_root: str, alerts_root: str):
             .otherwise(F.col("newest_before"))
         j = j.withColumn("newest_seen", F.greatest("_in_batch", stored))
         found = j.filter(F.col("updated_at") < F.col("newest_seen")).select(*ALERT_COLUMNS)
-        like = found.limit(0)
-        previous = versioned.read_current(spark, alerts_root, like)
-        if previous is not None:
-            found = found.join(previous.select("batch_id", "page", "pos"), ["batch_id", "page", "pos"], "left_anti")
-        alerts = found if previous is None else previous.unionByName(found)
+        try:
+            earlier = spark.read.parquet(alerts_root).filter(F.col("batch") < batch_id).select("batch_id", "page", "pos")
+            found = found.join(earlier, ["batch_id", "page", "pos"], "left_anti")
+        except Exception:  # no alerts written yet
+            pass
         # New per-id state: the newest landing time, and the newest versions before and at it.
         pseudo = state.select("id", F.col("last_landed").alias("landed_at"), F.col("newest_at_last").alias("updated_at")) \
             .unionByName(state.select("id", (F.col("last_landed") - F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
@@ -238,7 +241,7 @@ def _alerter(spark: SparkSession, state_root: str, alerts_root: str):
         new_state = tagged.groupBy("id", "last_landed").agg(
             F.max(F.when(F.col("landed_at") < F.col("last_landed"), F.col("updated_at"))).alias("newest_before"),
             F.max(F.when(F.col("landed_at") == F.col("last_landed"), F.col("updated_at"))).alias("newest_at_last"))
-        versioned.commit(alerts, alerts_root, None, batch_id)
+        found.write.mode("overwrite").parquet(f"{alerts_root}/batch={batch_id}")
         versioned.commit(new_state.select("id", "last_landed", "newest_before", "newest_at_last"), state_root, None, batch_id)
 
     return alert
@@ -249,8 +252,10 @@ def run_late_version_alerts(spark: SparkSession, source_dir: str, root: str, max
     rows = table_stream(spark, source_dir, "brewery_feed", max_files)
     drain(rows.writeStream.foreachBatch(_alerter(spark, f"{root}/state", f"{root}/alerts")), f"{root}/checkpoint")
     like = spark.createDataFrame([], "id string, batch_id bigint, page bigint, pos int, landed_at timestamp, updated_at timestamp, newest_seen timestamp")
-    out = versioned.read_current(spark, f"{root}/alerts", like)
-    return like if out is None else out
+    try:
+        return spark.read.parquet(f"{root}/alerts").select(*like.columns)
+    except Exception:  # the stream held no rows
+        return like
 
 
 def stream_late_version_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
