@@ -88,3 +88,9 @@ def test_silver_from_pages_equals_the_written_table(spark, sf001, tmp_path):
     lazy = jobs.silver_from_pages(pages)
     written = jobs.run_silver(spark, pages, str(tmp_path / "silver")).table
     assert lazy.count() == written.count() and lazy.exceptAll(written).count() == 0
+
+
+def test_command_line_run(spark, sf0001, tmp_path, capsys):
+    from brewlake.__main__ import main
+    assert main(["--pages", f"{sf0001}/landed_pages.parquet", "--root", str(tmp_path / "layers")]) == 0
+    assert "'validation_passed': True" in capsys.readouterr().out
