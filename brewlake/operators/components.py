@@ -1,11 +1,17 @@
-"""Connected components of an edge DataFrame by min-label hooking and pointer jumping.
-
-Every node starts labelled with itself. Each round, a node takes the smallest
-label among itself and its neighbours (hooking), then every node jumps to the
-label of its label (pointer jumping), which halves chain lengths, so long
-chains converge in a logarithmic number of rounds rather than one per link.
-Labels are cut from their lineage each round with a reliable checkpoint in
-the session's checkpoint folder, which survives lost executors.
+"""Connected components of an edge DataFrame by alternating star contractions.
+
+Edges always point from a larger node to a smaller one. A large-star step
+links every node's larger neighbours to its smallest neighbour; a small-star
+step links a node's smaller neighbours, and itself, to the smallest of them.
+Neither step changes which nodes are connected, and repeating both turns each
+component into one star around its smallest node in a number of steps that
+grows with the logarithm of the component's size, whatever the order of the
+ids along a chain. The loop ends when a step changes nothing; there is no cap.
+
+No step gathers a node's neighbours: minima are combined before the shuffle,
+and the joins that hand them back are plain equi-joins whose skewed keys
+adaptive execution splits. Each step is cut from its lineage with a reliable
+checkpoint in the session's checkpoint folder, which survives lost executors.
 """
 
 from __future__ import annotations
@@ -13,23 +19,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlake.session import materialize
+
+
+def _toward_minimum(edges: DataFrame) -> DataFrame:
+    """For edges (u, v), the smallest v of each u joined back as ``m``."""
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges (u, v) with u > v."""
+    turned = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    large = _toward_minimum(edges.unionByName(turned)).filter(F.col("v") > F.col("u"))
+    large = large.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+    small = _toward_minimum(large)
+    moved = small.filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(small.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash sum: equal for equal edge sets."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; ``component`` is the smallest node id
-    of its component. Edges are undirected; self-loops and repeats are harmless."""
-    und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    und = und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    und = und.checkpoint()
-    labels = und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hooked = und.join(labels.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "label")
-        hooked = hooked.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    of its component. Edges are undirected; self-loops and repeats are harmless, and an edge
+    with a null end links nothing."""
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    loops = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    now = materialize(pairs.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    nodes = materialize(loops)
+    seen = _fingerprint(now)
+    while seen[0]:
+        now = materialize(_contract(now))
+        before, seen = seen, _fingerprint(now)
+        if seen == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    stars = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -1,5 +1,6 @@
 """Duplicate detection: pairs, clusters, label agreement, classifier quality and approximations."""
 
+import random
 import unicodedata
 from collections import defaultdict
 
@@ -34,12 +35,23 @@ def test_name_city_duplicates_brute_force(spark, sf001):
     assert got == want
 
 
-def test_components_follow_long_chains(spark):
-    n = 300
-    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n)] + [("x1", "x2")], "src string, dst string")
+def _chain(order, n):
+    if order == "rising":
+        return list(range(n))
+    if order == "falling":
+        return [0, *range(n - 1, 0, -1)]
+    if order == "zigzag":
+        return [i // 2 if i % 2 == 0 else n - 1 - i // 2 for i in range(n)]
+    return random.Random(7).sample(range(n), n)
+
+
+@pytest.mark.parametrize("order", ["rising", "falling", "zigzag", "shuffled"])
+def test_components_follow_long_chains(spark, order):
+    ids = _chain(order, 1500)
+    rows = [(f"n{a:04d}", f"n{b:04d}") for a, b in zip(ids, ids[1:])] + [("x2", "x1"), ("y", "y"), (None, "z")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
     comp = {r.node: r.component for r in connected_components(edges).collect()}
-    assert set(comp[f"n{i:04d}"] for i in range(n + 1)) == {"n0000"}
-    assert comp["x2"] == "x1"
+    assert comp == {f"n{i:04d}": "n0000" for i in range(1500)} | {"x1": "x1", "x2": "x1", "y": "y"}
 
 
 def test_clusters_brute_force(spark, sf001):
