@@ -9,9 +9,9 @@ whole level one ascending sequence in Elias-Fano code (``elias_fano``). That seq
 is both the pointers from contexts to followers and the followers themselves, and a
 pair is looked up by searching for its number relative to its context's.
 
-With each pair stands its smoothed probability on a logarithmic scale of 16 bits. The
-model is ``P(w | v) = c(v w) / (c(v) + m) + m / (c(v) + m) * P(w)``: the trie holds the
-first part, and the second follows from the word level.
+With each pair stands its count on a logarithmic scale of 16 bits, from which its smoothed
+probability follows: ``P(w | v) = (c(v w) + m P(w)) / (c(v) + m)`` with a weight ``m`` that grows with ``c(v)``. The counts of single words
+come from the word level, as no shard of pairs has all followers of a common context.
 
 Files grow with the corpus but are never loaded: tasks map them and read the pages they
 search, and all tasks of a machine share those. A shard holds about ``SHARD_WORDS`` words'
@@ -42,8 +42,9 @@ from brewlake.sources.tables import read_table
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 4_000_000
 SPREAD = 16
-#: Weight of the word's own probability against the counts of its context.
-SMOOTHING = 1.0
+#: A context seen c times gives a word's own probability the weight FACTOR * c ** POWER. By Heaps' law that
+#: follows the number of different words after it, so contexts that keep meeting new words trust their counts less.
+SMOOTHING = (3.0, 0.9)
 #: Added to every word's count, one unknown word included.
 ADDED = 0.1
 #: Steps of the stored probabilities for a factor of ten.
@@ -183,8 +184,8 @@ def load(path: str) -> Level:
 class Model:
     """The trie's files and totals; small enough to go to every task."""
 
-    def __init__(self, paths: dict[int, str], shards: int, tokens: int, distinct: int):
-        self.paths, self.shards, self.tokens, self.distinct = paths, shards, tokens, distinct
+    def __init__(self, paths: dict[int, str], shards: int, tokens: int, distinct: int, smoothing: tuple[float, float] = SMOOTHING):
+        self.paths, self.shards, self.tokens, self.distinct, self.smoothing = paths, shards, tokens, distinct, smoothing
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         out = np.zeros(len(words), np.int64)
@@ -215,7 +216,9 @@ class Model:
         alone = (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
         contexts, followers = np.divmod(block.pairs, len(block.words))
         together = self.pair_counts(block.words[contexts], block.words[followers])
-        chance = (together + SMOOTHING * alone[followers]) / (counts[contexts] + SMOOTHING)
+        seen = counts[contexts]
+        weight = self.smoothing[0] * np.maximum(seen, 1.0) ** self.smoothing[1]
+        chance = (together + weight * alone[followers]) / (seen + weight)
         base = np.log10(alone)[block.tokens]
         score = base.copy()
         score[block.after] = np.log10(np.minimum(chance, 1))[block.pair_of]

@@ -34,12 +34,13 @@ def test_scores_match_plain_counting(spark, monkeypatch):
     total = sum(words.values())
     model = ngram_trie.train(docs.filter("doc_id < 900"))
     assert (model.tokens, model.distinct) == (total, len(words))
+    weight = lambda v: 3 * max(words[v], 1) ** 0.9
     alone = lambda w: (words[w] + 0.1) / (total + 0.1 * (len(words) + 1))
     for r in ngram_trie.with_scores(docs, model).collect():
         own = tokens(r.text)
         assert (r._scores.n_tokens, r._scores.n_known) == (len(own), sum(words[w] > 0 for w in own))
         assert math.isclose(r._scores.base_score, sum(math.log10(alone(w)) for w in own), rel_tol=1e-9)
-        want = math.log10(alone(own[0])) + sum(math.log10((pairs[v, w] + alone(w)) / (words[v] + 1)) for v, w in zip(own, own[1:]))
+        want = math.log10(alone(own[0])) + sum(math.log10((pairs[v, w] + weight(v) * alone(w)) / (words[v] + weight(v))) for v, w in zip(own, own[1:]))
         assert abs(r._scores.score - want) < 2e-4 * len(own)
     assert ngram_trie.with_scores(docs.limit(0), model).count() == 0
     empty = ngram_trie.train(docs.limit(0))
