@@ -1,8 +1,8 @@
 """Language-model scores from a compressed trie of word pairs in memory-mapped files.
 
-One pass counts words and pairs of neighbouring words in blocks of documents. The
-counts are summed by shard and written as two kinds of files in the shared work
-folder. A word level holds the hashes of a shard's words and their counts. A pair
+One pass counts words and a second one pairs of neighbouring words, in blocks of
+documents. The counts are summed by shard and written as two kinds of files in the
+shared work folder. A word level holds the hashes of a shard's words and their counts. A pair
 level holds the words that pairs begin with and, for each, the words that follow it:
 a follower's number is prefixed with the position of its context, which makes the
 whole level one ascending sequence in Elias-Fano code (``elias_fano``). That sequence
@@ -15,16 +15,18 @@ come from the word level, as no shard of pairs has all followers of a common con
 
 Files grow with the corpus but are never loaded: tasks map them and read the pages they
 search, and all tasks of a machine share those. A shard holds about ``SHARD_WORDS`` words'
-worth of pairs at every corpus size. Followers of one context are spread over ``SPREAD``
-shards, so a very common word makes none of them large.
+worth of pairs at every corpus size: the followers of a word that is more common than
+``COMMON`` are spread over as many shards as its count asks for.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +43,7 @@ from brewlake.sources.tables import read_table
 #: Words counted together in a task, and words scored together.
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 4_000_000
-SPREAD = 16
+COMMON = 100_000
 #: A context seen c times gives a word's own probability the weight FACTOR * c ** POWER. By Heaps' law that
 #: follows the number of different words after it, so contexts that keep meeting new words trust their counts less.
 SMOOTHING = (3.0, 0.9)
@@ -61,18 +63,19 @@ def _hash(word: bytes) -> int:
 class Block:
     """The tokens of some texts: distinct word hashes, and for each token its word and text."""
 
-    def __init__(self, texts: list[str | None]):
-        first: dict[bytes, int] = {}
+    def __init__(self, texts: list[str | None], pairs: bool = True):
+        first = defaultdict(itertools.count(1).__next__)
         ids, ends = [], []
         for text in texts:
-            ids += [first.setdefault(w, len(first) + 1) for w in (text or "").encode("utf-8", "replace").lower().split()]
+            ids += map(first.__getitem__, (text or "").encode("utf-8", "replace").lower().split())
             ids.append(0)
             ends.append(len(ids))
         self.words = np.array([END, *map(_hash, first)], np.uint64)
         self.tokens = np.array(ids, np.int64)
         self.ends = np.array(ends, np.int64)
-        after = np.flatnonzero(self.tokens[:-1] != 0) + 1  # tokens that follow a word of their text
-        self.after = after
+        if not pairs:
+            return
+        self.after = after = np.flatnonzero(self.tokens[:-1] != 0) + 1  # tokens that follow a word of their text
         pairs = self.tokens[after - 1] * len(self.words) + self.tokens[after]
         self.pairs, self.pair_of = np.unique(pairs, return_inverse=True)
 
@@ -81,25 +84,26 @@ class Block:
         return np.diff(np.r_[0.0, np.cumsum(values)[self.ends - 1]]) if len(self.ends) else np.array([])
 
 
-def blocks(texts: Iterator[str | None]) -> Iterator[Block]:
+def blocks(texts: Iterator[str | None], pairs: bool = True) -> Iterator[Block]:
     """Blocks of about ``BLOCK_WORDS`` words, each of whole texts."""
     some, size = [], 0
     for text in texts:
         some.append(text)
         size += len(text or "") // 6 + 1
         if size >= BLOCK_WORDS:
-            yield Block(some)
+            yield Block(some, pairs)
             some, size = [], 0
     if some:
-        yield Block(some)
+        yield Block(some, pairs)
 
 
 def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
     return (words >> np.uint64(20)) % np.uint64(shards)
 
 
-def _pair_shard(contexts: np.ndarray, followers: np.ndarray, shards: int) -> np.ndarray:
-    return ((contexts >> np.uint64(20)) + followers % np.uint64(SPREAD)) % np.uint64(shards)
+def _pair_shard(contexts: np.ndarray, followers: np.ndarray, seen: np.ndarray, shards: int) -> np.ndarray:
+    """``seen``: how often each context occurs in the corpus."""
+    return ((contexts >> np.uint64(20)) + followers % (seen // COMMON + 1).astype(np.uint64)) % np.uint64(shards)
 
 
 def _parts(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -110,19 +114,24 @@ def _parts(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(shard[order[a]]), *(c[order[a:b]].tobytes() for c in columns)
 
 
-def _counted(shards: int):
+def _counted_words(shards: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(t for batch in batches for t in batch["text"]):
-            rows = []
+        for block in blocks((t for batch in batches for t in batch["text"]), pairs=False):
             times = np.bincount(block.tokens, minlength=len(block.words)).astype(np.uint32)
-            for shard, words, counts in _parts(_word_shard(block.words, shards), block.words, times):
-                rows.append((2 * shard, words, b"", counts))
-            contexts, followers = (block.words[x] for x in np.divmod(block.pairs, len(block.words)))
+            yield pd.DataFrame(_parts(_word_shard(block.words, shards), block.words, times), columns=["part", "words", "counts"])
+
+    return run
+
+
+def _counted_pairs(model: Model):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in blocks(t for batch in batches for t in batch["text"]):
+            contexts, followers = np.divmod(block.pairs, len(block.words))
+            seen, contexts, followers = model.word_counts(block.words)[contexts], block.words[contexts], block.words[followers]
             times = np.bincount(block.pair_of, minlength=len(block.pairs)).astype(np.uint32)
-            lead = (contexts >> np.uint64(32)).astype(np.uint32)
-            for shard, left, right, counts in _parts(_pair_shard(contexts, followers, shards), lead, followers.astype(np.uint32), times):
-                rows.append((2 * shard + 1, left, right, counts))
-            yield pd.DataFrame(rows, columns=["part", "left", "right", "counts"])
+            shard = _pair_shard(contexts, followers, seen, model.shards)
+            rows = _parts(shard, (contexts >> np.uint64(32)).astype(np.uint32), followers.astype(np.uint32), times)
+            yield pd.DataFrame(rows, columns=["part", "contexts", "followers", "counts"])
 
     return run
 
@@ -184,28 +193,29 @@ def load(path: str) -> Level:
 class Model:
     """The trie's files and totals; small enough to go to every task."""
 
-    def __init__(self, paths: dict[int, str], shards: int, tokens: int, distinct: int, smoothing: tuple[float, float] = SMOOTHING):
-        self.paths, self.shards, self.tokens, self.distinct, self.smoothing = paths, shards, tokens, distinct, smoothing
+    def __init__(self, shards: int, words: dict[int, str], tokens: int, distinct: int, smoothing: tuple[float, float] = SMOOTHING):
+        self.shards, self.words, self.pairs = shards, words, {}
+        self.tokens, self.distinct, self.smoothing = tokens, distinct, smoothing
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         out = np.zeros(len(words), np.int64)
         for shard, own in _rows(_word_shard(words, self.shards)):
-            if path := self.paths.get(2 * shard):
+            if path := self.words.get(shard):
                 *level, counts = load(path)
                 at = elias_fano.find(level, words[own])
                 out[own] = np.where(at >= 0, counts[at], 0)
         return out
 
-    def pair_counts(self, contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
-        """How often each pair occurs, to the precision of the stored scale."""
+    def pair_counts(self, contexts: np.ndarray, followers: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """How often each pair occurs, to the precision of the stored scale; equal contexts stand together."""
         out = np.zeros(len(contexts))
-        for shard, own in _rows(_pair_shard(contexts, followers, self.shards)):
-            if path := self.paths.get(2 * shard + 1):
-                level = load(path)
-                context = elias_fano.find(level[:4], contexts[own] >> np.uint64(32))
-                known = own[context >= 0]
-                base = context[context >= 0].astype(np.uint64) << np.uint64(32)
-                at = elias_fano.find(level[4:8], base | followers[known] & np.uint64(2**32 - 1))
+        for shard, own in _rows(_pair_shard(contexts, followers, seen, self.shards)):
+            if path := self.pairs.get(shard):
+                level, lead = load(path), contexts[own] >> np.uint64(32)
+                new = np.r_[True, lead[1:] != lead[:-1]]
+                context = elias_fano.find(level[:4], lead[new])[np.cumsum(new) - 1]
+                known, context = own[context >= 0], context[context >= 0]
+                at = elias_fano.find(level[4:8], context.astype(np.uint64) << np.uint64(32) | followers[known] & np.uint64(2**32 - 1))
                 hit = at >= 0
                 out[known[hit]] = 10 ** (level[8][at[hit]] / STEPS)
         return out
@@ -215,8 +225,8 @@ class Model:
         counts = self.word_counts(block.words)
         alone = (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
         contexts, followers = np.divmod(block.pairs, len(block.words))
-        together = self.pair_counts(block.words[contexts], block.words[followers])
         seen = counts[contexts]
+        together = self.pair_counts(block.words[contexts], block.words[followers], seen)
         weight = self.smoothing[0] * np.maximum(seen, 1.0) ** self.smoothing[1]
         chance = (together + weight * alone[followers]) / (seen + weight)
         base = np.log10(alone)[block.tokens]
@@ -242,22 +252,30 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     chars = docs.select(F.coalesce(F.sum(F.length(text)), F.lit(0))).first()[0]
     shards = int(chars // (6 * SHARD_WORDS)) + 12
 
-    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        part = int(key[0])
-        read = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-        counts, total, distinct = read("counts", np.uint32), 0, 0
-        if part % 2:
-            level = pair_level(read("left", np.uint32), read("right", np.uint32), counts)
-        else:
-            level = word_level(read("left", np.uint64), counts)
-            total, distinct = int(level[-1].sum()), len(level[-1])
-        path = f"{folder}/{part}-{uuid.uuid4().hex[:8]}"
-        save(level, path)
-        return pd.DataFrame({"part": [part], "path": [path], "tokens": [total], "distinct": [distinct]})
-
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(_counted(shards), "part int, left binary, right binary, counts binary")
-    built = counted.groupBy("part").applyInPandas(build, "part int, path string, tokens long, distinct long").collect()
-    return Model({r.part: r.path for r in built}, shards, sum(r.tokens for r in built), sum(r.distinct for r in built))
+    texts = docs.select(F.col(text).alias("text"))
+
+    def written(kind: str, part: int, level: Level) -> str:
+        save(level, path := f"{folder}/{kind}-{part}-{uuid.uuid4().hex[:8]}")
+        return path
+
+    def words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        level = word_level(_joined(rows["words"], np.uint64), _joined(rows["counts"], np.uint32))
+        return pd.DataFrame([(key[0], written("words", key[0], level), int(level[-1].sum()), len(level[-1]))], columns=["part", "path", "tokens", "distinct"])
+
+    def pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        level = pair_level(*(_joined(rows[c], np.uint32) for c in ("contexts", "followers", "counts")))
+        return pd.DataFrame([(key[0], written("pairs", key[0], level))], columns=["part", "path"])
+
+    counted = texts.mapInPandas(_counted_words(shards), "part int, words binary, counts binary")
+    built = counted.groupBy("part").applyInPandas(words, "part int, path string, tokens long, distinct long").collect()
+    model = Model(shards, {r.part: r.path for r in built}, sum(r.tokens for r in built), sum(r.distinct for r in built))
+    counted = texts.mapInPandas(_counted_pairs(model), "part int, contexts binary, followers binary, counts binary")
+    model.pairs = {r.part: r.path for r in counted.groupBy("part").applyInPandas(pairs, "part int, path string").collect()}
+    return model
+
+
+def _joined(parts: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
 
 
 def with_scores(docs: DataFrame, model: Model, text: str = "text", to: str = "_scores") -> DataFrame:
