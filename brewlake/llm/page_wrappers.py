@@ -245,7 +245,7 @@ def extracted_pages(pages: DataFrame, url: str = "url", html: str = "html", to:
     Null and empty pages have none. Pages without a usable URL, and hosts with fewer than three different
     pages, have no template; landmark elements alone decide there. Repeated rows stay repeated.
     """
-    known = templates(pages, url, html).select(F.col("host").alias("_host"), F.col("marks").alias("_marks"), F.col("everywhere").alias("_everywhere"))
+    known = materialize(templates(pages, url, html)).select(F.col("host").alias("_host"), F.col("marks").alias("_marks"), F.col("everywhere").alias("_everywhere"))
 
     @F.pandas_udf("string")
     def content(texts: pd.Series, constant: pd.Series, everywhere: pd.Series) -> pd.Series:
