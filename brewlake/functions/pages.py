@@ -27,10 +27,11 @@ def wrapped_parse(body: str = "body") -> Column:
 
 def is_single(wrapped: Column) -> Column:
     """The body is one JSON value and nothing else: exactly two elements, the sentinel last."""
-    return (
+    return F.coalesce(
         wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        F.lit(False),
     )
 
 

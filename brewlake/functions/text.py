@@ -7,6 +7,7 @@ Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -73,8 +74,12 @@ def url_host(c) -> Column:
     return F.when(F.instr(c, "://") > 0, F.when(host != "", host))
 
 
+# The same characters for Python's ``re``; ``str.split`` would also split on the separators U+001C to U+001F.
+_WHITE_SPACE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
 def _collapse(s: str) -> str:
-    return " ".join(s.split())
+    return _WHITE_SPACE_RUN.sub(" ", s).strip(" ")
 
 
 def _fold_normal(s, form: str):

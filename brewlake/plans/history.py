@@ -107,7 +107,8 @@ def version_history(feed: DataFrame) -> DataFrame:
     days = days.withColumn("_boundary", F.col("_prev_last").isNull() | ~_same_tracked(F.col("_first"), F.col("_prev_last")))
     days = days.withColumn("_starts", F.col("_n_in_day") + F.col("_boundary").cast("int"))
     days = days.withColumn("_before", F.coalesce(F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    days = days.withColumn("_next_day", F.min(F.when(F.col("_starts") > 0, F.col("ingest_date"))).over(w.rowsBetween(1, Window.unboundedFollowing)))
+    later = Window.partitionBy("id").orderBy(F.col("ingest_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_next_day", F.min(F.when(F.col("_starts") > 0, F.col("ingest_date"))).over(later))
     days = days.select("id", "ingest_date", "_boundary", "_before", "_next_day")
     starts = cand.join(days, ["id", "ingest_date"]).filter(F.col("_in_day") | ((F.col("_r") == 1) & F.col("_boundary")))
     ws = Window.partitionBy("id", "ingest_date").orderBy("_r")

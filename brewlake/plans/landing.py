@@ -107,15 +107,14 @@ def duplicate_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, page numbers below its highest landed page that have no landed file."""
     landed = tables.landed_pages(spark, data_dir).select("run_id", "page").distinct()
-    top = landed.groupBy("run_id").agg(F.max("page").alias("_top"))
-    expected = top.select("run_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_top"))).alias("page"))
-    gaps = expected.join(landed, ["run_id", "page"], "left_anti").withColumn("_landed", F.lit(None).cast("bigint"))
-    both = gaps.unionByName(landed.withColumn("_landed", F.col("page")))
-    before = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("run_id").orderBy("page").rowsBetween(1, Window.unboundedFollowing)
-    marked = both.select(
-        "run_id", "page", "_landed",
-        F.max("_landed").over(before).alias("prev_landed"),
-        F.min("_landed").over(after).alias("next_landed"),
-    )
-    return marked.filter(F.col("_landed").isNull()).select("run_id", "page", "prev_landed", "next_landed")
+    return page_gaps(landed)
+
+
+def page_gaps(landed: DataFrame) -> DataFrame:
+    """(run_id, page, prev_landed, next_landed) for the pages missing between distinct landed (run_id, page)
+    rows: each landed page looks back at the one before it, and only the numbers between them are listed."""
+    before = F.lag("page").over(Window.partitionBy("run_id").orderBy("page"))
+    gaps = landed.select("run_id", before.alias("prev_landed"), F.col("page").alias("next_landed"))
+    gaps = gaps.withColumn("_from", F.coalesce("prev_landed", F.lit(0)) + 1).filter(F.col("_from") < F.col("next_landed"))
+    missing = F.explode(F.sequence(F.col("_from"), F.col("next_landed") - 1)).alias("page")
+    return gaps.select("run_id", missing, "prev_landed", "next_landed")

@@ -155,6 +155,5 @@ def approx_top_locations(spark: SparkSession, data_dir: str, k: int = 50, min_sh
     feed = tables.feed(spark, data_dir)
     key = F.concat(F.col("country"), F.lit("_"), F.col("state")).alias("location_key")
     counts = feed.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    heavy = counts.withColumn("_total", total).filter(F.col("est_rows") >= F.col("_total") * min_share)
+    heavy = counts.filter(F.col("est_rows") >= feed.count() * min_share)
     return heavy.orderBy(F.col("est_rows").desc(), F.col("location_key").asc_nulls_first()).limit(k).select("location_key", "est_rows")

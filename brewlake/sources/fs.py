@@ -3,6 +3,15 @@
 from __future__ import annotations
 
 
+def path_kind(spark, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or None where nothing is, as the session's own file systems see ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not filesystem.exists(target):
+        return None
+    return "folder" if filesystem.getFileStatus(target).isDirectory() else "file"
+
+
 def fs_and_base(root: str):
     """A ``pyarrow.fs`` filesystem and the path of ``root`` within it.
 

@@ -15,6 +15,10 @@ from brewlake.functions.pages import is_object, is_single, wrapped_parse
 from brewlake.schema import NUMERIC_FIELDS, RECORD_FIELDS
 
 
+#: A decimal number as text; words that a cast would also take, such as NaN or 12.5d, are not numbers.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def documents(pages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``_elements`` (the array elements, or null), ``kind`` ('array', 'empty' or
     'corrupt') and ``reason`` (null for arrays of objects, else 'zero_bytes', 'not_json'
@@ -23,6 +27,8 @@ def documents(pages: DataFrame, body: str = "body") -> DataFrame:
     The wrapped body is parsed once, in a projection of its own, and the
     elements are read straight from its first value.
     """
+    # A record that repeats a key keeps its last value instead of making its whole page unreadable.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = pages.withColumn("_w", wrapped_parse(body))
     d = d.withColumn("_single", is_single(F.col("_w"))) \
         .withColumn("_elements", F.when(F.col("_single"), F.try_variant_get(F.col("_w"), "$[0]", "array<variant>")))
@@ -40,8 +46,11 @@ def documents(pages: DataFrame, body: str = "body") -> DataFrame:
 def record_field(el, name: str):
     """One record field of a VARIANT object: coordinates as doubles (numeric strings read as
     their number, other strings as null), everything else as the string given."""
-    t = "double" if name in NUMERIC_FIELDS else "string"
-    return F.try_variant_get(el, f"$.{_json_path_key(name)}", t)
+    path = f"$.{_json_path_key(name)}"
+    text = F.try_variant_get(el, path, "string")
+    if name not in NUMERIC_FIELDS:
+        return text
+    return F.when(text.rlike(NUMBER), F.try_variant_get(el, path, "double"))
 
 
 def _json_path_key(name: str) -> str:

@@ -16,6 +16,7 @@ from brewlake.plans.silver import gold_from_silver, silver_from_feed
 from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN
 from brewlake.session import materialize, new_work_dir
 from brewlake.sources import versioned
+from brewlake.sources.fs import path_kind
 from brewlake.streaming.runner import drain, table_stream
 
 
@@ -44,11 +45,9 @@ def current_silver(spark: SparkSession, root: str, like: DataFrame) -> DataFrame
     base = versioned.read_current(spark, f"{root}/base", like)
     upto = versioned.committed_batch(f"{root}/base")
     parts = [] if base is None else [base]
-    try:
+    if path_kind(spark, f"{root}/deltas"):  # else no micro-batch has written a delta yet
         deltas = spark.read.parquet(f"{root}/deltas")
         parts.append(deltas.filter(F.col("batch") > upto).select(*like.columns))
-    except Exception:  # no micro-batch has written a delta yet
-        pass
     if not parts:
         return like.limit(0)
     if len(parts) == 1 and base is not None:
@@ -65,12 +64,10 @@ def _previous_rows(spark: SparkSession, root: str, ids: DataFrame, like: DataFra
     base = versioned.read_current(spark, f"{root}/base", like)
     upto = versioned.committed_batch(f"{root}/base")
     parts = [] if base is None else [base.join(ids, "id", "left_semi")]
-    try:
+    if path_kind(spark, f"{root}/deltas"):
         deltas = spark.read.parquet(f"{root}/deltas")
         parts.append(deltas.filter((F.col("batch") > upto) & (F.col("batch") < before_batch))
                      .select(*like.columns).join(ids, "id", "left_semi"))
-    except Exception:  # no delta written yet
-        pass
     if not parts:
         return like.limit(0)
     union = parts[0]
@@ -176,11 +173,9 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Finalized days plus the days still open, as one table of counts."""
     live = versioned.read_current(spark, f"{root}/state", spark.createDataFrame([], ID_STATE))
     out = daily_counts(live) if live is not None else spark.createDataFrame([], DAY_COUNTS)
-    try:
+    if path_kind(spark, f"{root}/final"):  # else no day has been finalized yet
         final = spark.read.schema(DAY_COUNTS).parquet(f"{root}/final").select(*out.columns)
         out = out.unionByName(final)
-    except Exception:  # no day has been finalized yet
-        pass
     return out.groupBy("ingest_date", "country").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("distinct_ids").cast("bigint").alias("distinct_ids"))
 
@@ -226,11 +221,9 @@ def _alerter(spark: SparkSession, state_root: str, alerts_root: str):
             .otherwise(F.col("newest_before"))
         j = j.withColumn("newest_seen", F.greatest("_in_batch", stored))
         found = j.filter(F.col("updated_at") < F.col("newest_seen")).select(*ALERT_COLUMNS)
-        try:
+        if path_kind(spark, alerts_root):
             earlier = spark.read.parquet(alerts_root).filter(F.col("batch") < batch_id).select("batch_id", "page", "pos")
             found = found.join(earlier, ["batch_id", "page", "pos"], "left_anti")
-        except Exception:  # no alerts written yet
-            pass
         # New per-id state: the newest landing time, and the newest versions before and at it.
         pseudo = state.select("id", F.col("last_landed").alias("landed_at"), F.col("newest_at_last").alias("updated_at")) \
             .unionByName(state.select("id", (F.col("last_landed") - F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
@@ -252,10 +245,9 @@ def run_late_version_alerts(spark: SparkSession, source_dir: str, root: str, max
     rows = table_stream(spark, source_dir, "brewery_feed", max_files)
     drain(rows.writeStream.foreachBatch(_alerter(spark, f"{root}/state", f"{root}/alerts")), f"{root}/checkpoint")
     like = spark.createDataFrame([], "id string, batch_id bigint, page bigint, pos int, landed_at timestamp, updated_at timestamp, newest_seen timestamp")
-    try:
-        return spark.read.parquet(f"{root}/alerts").select(*like.columns)
-    except Exception:  # the stream held no rows
+    if not path_kind(spark, f"{root}/alerts"):  # the stream held no rows
         return like
+    return spark.read.parquet(f"{root}/alerts").select(*like.columns)
 
 
 def stream_late_version_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from brewlake.sources.fs import path_kind
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``<name>.parquet`` or ``<name>/*.parquet``.
+    """Stream the Parquet files of table ``name`` in ``folder``: one file ``<name>.parquet``, or the part files
+    of a folder ``<name>.parquet`` or ``<name>``.
 
     New files in the folder are picked up by later runs; which files were
     read is kept in the query's checkpoint.
     """
     folder = folder.rstrip("/")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if os.path.isdir(os.path.join(local, name)):
-        path, glob = f"{folder}/{name}", "*.parquet"
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
+        if path_kind(spark, path) == "folder":
+            glob = "*.parquet"
+            break
     else:
         path, glob = folder, f"{name}.parquet"
     schema = spark.read.parquet(f"{path}/{glob}" if glob != "*.parquet" else path).schema
