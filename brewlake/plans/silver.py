@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.functions.text import is_present
 from brewlake.operators.aggregate import count_by, preview
 from brewlake.operators.clean import filter_audit, quarantine, require_fields
 from brewlake.operators.dedup import dedup_audit, exact_copies, latest_per_key
@@ -74,6 +75,17 @@ def filter_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_audit(tables.feed(spark, data_dir))
 
 
+def rejection_reasons_by_day(spark: SparkSession, data_dir: str, required=REQUIRED_FIELDS) -> DataFrame:
+    """Per landing day and required field, the rows where it is null or blank, counted in one pass."""
+    feed = tables.feed(spark, data_dir)
+    blank = {c: F.count_if(F.col(c).isNotNull() & ~is_present(c)).alias(f"{c}_blank") for c in required}
+    days = feed.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"{c}_null") for c in required], *blank.values())
+    fields = [F.struct(F.lit(c).alias("field"), "rows", F.col(f"{c}_null").alias("n_null"), F.col(f"{c}_blank").alias("n_blank")) for c in required]
+    return days.select("ingest_date", F.inline(F.array(*fields))).withColumn(
+        "rejected_pct", (F.col("n_null") + F.col("n_blank")).cast("double") * 100.0 / F.col("rows"))
+
+
 def dedup_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows before and after one-per-id, exact copies and the largest id group."""
     return dedup_audit(require_fields(tables.feed(spark, data_dir)), "id")

@@ -6,6 +6,8 @@ RECORD_FIELDS = [
     "city", "state_province", "postal_code", "country", "longitude",
     "latitude", "phone", "website_url", "state", "street",
 ]
+# Fields that later runs of the source added, in its order.
+LATER_FIELDS = ["tags", "seats", "owner"]
 NUMERIC_FIELDS = ("longitude", "latitude")
 
 # Fields that must be present and not blank for a record to be valid.

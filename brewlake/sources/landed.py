@@ -46,15 +46,16 @@ def documents(pages: DataFrame, body: str = "body") -> DataFrame:
 def record_field(el, name: str):
     """One record field of a VARIANT object: coordinates as doubles (numeric strings read as
     their number, other strings as null), everything else as the string given."""
-    path = f"$.{_json_path_key(name)}"
+    path = field_path(name)
     text = F.try_variant_get(el, path, "string")
     if name not in NUMERIC_FIELDS:
         return text
     return F.when(text.rlike(NUMBER), F.try_variant_get(el, path, "double"))
 
 
-def _json_path_key(name: str) -> str:
-    return name if name.replace("_", "").isalnum() else f"['{name}']"
+def field_path(name: str) -> str:
+    """The path of a top-level field in a VARIANT object."""
+    return f"$.{name}" if name.replace("_", "").isalnum() else f"$['{name}']"
 
 
 def records(pages: DataFrame, keep, body: str = "body", fields=RECORD_FIELDS) -> DataFrame:
