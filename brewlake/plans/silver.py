@@ -100,9 +100,10 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing the required-field rule with their reasons, written beside silver and read back."""
     q = quarantine(tables.feed(spark, data_dir))
-    path = new_work_dir(spark, "quarantine")
-    layers.publish(q, path)
-    return layers.read_back(spark, path, q)
+    root = new_work_dir(spark, "layers")
+    publish_feed_silver(spark, data_dir, f"{root}/silver")
+    layers.publish(q, f"{root}/quarantine")
+    return layers.read_back(spark, f"{root}/quarantine", q)
 
 
 def silver_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
