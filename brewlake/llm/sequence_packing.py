@@ -38,52 +38,18 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 RATE = 0.5
 #: Share of a sequence that a configuration must fill to be used before rounding.
 WELL_FILLED = 0.995
-#: Words whose ids a task remembers at a time.
-WORDS_KEPT = 200_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder(dict):
-    """Byte-pair ids of texts as little-endian 32-bit numbers, remembered word by word.
-
-    No token spans a space that stands between two other characters, so such texts are
-    encoded at their spaces; others are encoded whole.
-    """
-
-    def __init__(self, vocabulary: str):
-        import tiktoken
-
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def whole(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text).astype("<u4").tobytes() if text else b""
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise LookupError(word)
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        ids = self.whole(" " + word)
-        if len(word) < 50:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if not first or first[-1].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, words))
-        except LookupError:
-            return self.whole(text)
-
-
 @functools.lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
+def encoder(vocabulary: str):
+    """The byte-pair encoding of a rank file. Strings of special tokens in a text are ordinary text."""
+    import tiktoken
+
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None) -> DataFrame:
@@ -91,15 +57,14 @@ def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int =
     ``size`` tokens of which only the first may be shorter. A null text is an empty one: just the end token."""
     ship_package(docs.sparkSession)
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    end = np.array([END_ID], "<u4").tobytes()
 
     @F.pandas_udf("tokens long, checksums array<long>")
     def tokenized(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
-            ids = memoryview(encoder(vocabulary).ids(text or "") + end)
-            cuts = [0, *range(len(ids) // 4 % size * 4 or size * 4, len(ids), size * 4), len(ids)]
-            found.append((len(ids) // 4, [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
+            ids = np.append(encoder(vocabulary).encode_to_numpy(text or ""), END_ID).astype("<u4")
+            cuts = [0, *range(len(ids) % size or size, len(ids), size), len(ids)]
+            found.append((len(ids), [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
         return pd.DataFrame(found, columns=["tokens", "checksums"])
 
     cut = docs.select(F.col(id).alias("id"), tokenized.asNondeterministic()(F.col(text)).alias("t"))
