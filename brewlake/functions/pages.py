@@ -12,7 +12,7 @@ is a single JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Second element appended after the body; decoded it reads NUL "end" NUL.
@@ -20,6 +20,14 @@ SENTINEL_JSON = ',"\\u0000end\\u0000"]'
 SENTINEL = "\x00end\x00"
 
 
+def computed_once(df: DataFrame, **columns) -> DataFrame:
+    """``df`` with more columns, each computed once a row however many later filters and columns use it.
+
+    Spark copies the expression of a plain column into every filter on it; it doesn't do so for a generator's output.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def wrapped_parse(body: str = "body") -> Column:
     """``[`` body ``,`` sentinel ``]`` parsed as a VARIANT; null when that is not valid JSON."""
     return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(SENTINEL_JSON)))
@@ -47,9 +55,13 @@ def is_object(v: Column) -> Column:
 
 def json_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: number, string, boolean, null, object, array; SQL null when absent."""
-    s = F.schema_of_variant(v)
+    return kind_of_schema(F.schema_of_variant(v))
+
+
+def kind_of_schema(s: Column) -> Column:
+    """:func:`json_kind` from what ``schema_of_variant`` returned."""
     return (
-        F.when(v.isNull(), F.lit(None))
+        F.when(s.isNull(), F.lit(None))
         .when(s == "VOID", F.lit("null"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))

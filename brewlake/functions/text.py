@@ -7,14 +7,17 @@ Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewlake.session import ship_package
+
 # Unicode White_Space characters other than U+0020, as a Java regex class.
 OTHER_WHITE_SPACE = r"[\t\n\x{0B}\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 WHITE_SPACE = r"[ \t\n\x{0B}\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -88,19 +91,31 @@ def _fold_normal(s, form: str):
     return _collapse(unicodedata.normalize(form, s).casefold())
 
 
-@F.pandas_udf(T.StringType())
+def _column_function(fold):
+    """``fold`` over Arrow batches, on any DataFrame of the active session: executors get this package first."""
+    batched = F.pandas_udf(fold, T.StringType())
+
+    @functools.wraps(fold)
+    def column(c) -> Column:
+        ship_package(SparkSession.active())
+        return batched(c)
+
+    return column
+
+
+@_column_function
 def nfkc_fold(s: pd.Series) -> pd.Series:
     """NFKC, full case folding, white-space runs to one space, outer spaces removed."""
     return s.map(lambda v: _fold_normal(v, "NFKC"))
 
 
-@F.pandas_udf(T.StringType())
+@_column_function
 def nfc_fold(s: pd.Series) -> pd.Series:
     """NFC, full case folding, white-space runs to one space, outer spaces removed."""
     return s.map(lambda v: _fold_normal(v, "NFC"))
 
 
-@F.pandas_udf(T.StringType())
+@_column_function
 def case_fold(s: pd.Series) -> pd.Series:
     """Unicode full case folding only."""
     return s.map(lambda v: None if v is None else v.casefold())

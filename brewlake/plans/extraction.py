@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.functions.pages import whole_value
+from brewlake.functions.pages import computed_once, whole_value
 from brewlake.sources import tables
 from brewlake.sources.landed import documents
 
@@ -24,13 +24,13 @@ FIRST_BACKOFF_S = 5
 def reported_totals(meta: DataFrame) -> DataFrame:
     """(run_id, total): the integer ``total`` of the run's last answered metadata attempt
     whose body is a JSON object holding one. Runs without such an attempt have no row."""
-    v = whole_value("body")
+    v = F.col("_v")
     t = F.try_variant_get(v, "$.total", "variant")
     kind = F.schema_of_variant(t)
     is_int = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
     is_obj = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-    cand = meta.filter(F.col("status_code") == 200).select(
-        "run_id", "attempt", F.when(is_obj & is_int, F.try_variant_get(t, "$", "bigint")).alias("_total"))
+    read = computed_once(meta.filter(F.col("status_code") == 200), _v=whole_value("body"))
+    cand = computed_once(read, _total=F.when(is_obj & is_int, F.try_variant_get(t, "$", "bigint")))
     cand = cand.filter(F.col("_total").isNotNull())
     return cand.groupBy("run_id").agg(F.max_by("_total", "attempt").alias("total"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.functions.pages import json_kind
+from brewlake.functions.pages import computed_once, json_kind, kind_of_schema
 from brewlake.schema import NUMERIC_FIELDS, RECORD_FIELDS
 from brewlake.sources import tables
 from brewlake.sources.landed import documents, records
@@ -73,12 +73,12 @@ def read_declared(pages: DataFrame) -> DataFrame:
     rest strings): a field fits when null, absent or of its kind; misfits read as null."""
     d = documents(pages).filter(F.col("kind") == "array")
     el = d.select("path", F.posexplode("_elements").alias("position", "_el"))
+    el = computed_once(el, **{f"_{f}": F.schema_of_variant(F.try_variant_get(F.col("_el"), f"$.{f}", "variant")) for f in RECORD_FIELDS})
     cols, misfits = [], []
     for f in RECORD_FIELDS:
         want = "number" if f in NUMERIC_FIELDS else "string"
-        v = F.try_variant_get(F.col("_el"), f"$.{f}", "variant")
-        k = json_kind(v)
-        fits = v.isNull() | (k == "null") | (k == want)
+        k = kind_of_schema(F.col(f"_{f}"))
+        fits = k.isNull() | (k == "null") | (k == want)
         value = F.when(k == want, F.try_variant_get(F.col("_el"), f"$.{f}", "double" if want == "number" else "string"))
         cols.append(value.alias(f))
         misfits.append(F.when(~fits, F.lit(f)))

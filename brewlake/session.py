@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,22 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def stored(df, name: str = "rows"):
+    """``df`` computed once, as compressed Parquet in a new folder under the checkpoint root.
+
+    The readers inside the ``with`` block take only the columns and row groups they need.
+    The folder is removed at the block's end, so nothing lazy may outlive it.
+    """
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 _SHIPPED: set = set()
 
 

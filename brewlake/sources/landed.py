@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.pages import is_object, is_single, wrapped_parse
+from brewlake.functions.pages import computed_once, is_object, is_single, wrapped_parse
 from brewlake.schema import NUMERIC_FIELDS, RECORD_FIELDS
 
 
@@ -19,19 +19,26 @@ from brewlake.schema import NUMERIC_FIELDS, RECORD_FIELDS
 NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+#: From this size on, a body that fails to parse may be valid JSON that a VARIANT (128 MiB, up to 6 bytes for 2 of text) can't hold.
+LARGE_BODY = 16 * 2**20
+
+
 def documents(pages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``_elements`` (the array elements, or null), ``kind`` ('array', 'empty' or
     'corrupt') and ``reason`` (null for arrays of objects, else 'zero_bytes', 'not_json'
     or 'not_array').
 
-    The wrapped body is parsed once, in a projection of its own, and the
-    elements are read straight from its first value.
+    The wrapped body is parsed once, whatever is filtered later, and the
+    elements are read straight from its first value. A valid array too large for a
+    VARIANT stops the job with an error that says so; it never counts as corrupt.
     """
     # A record that repeats a key keeps its last value instead of making its whole page unreadable.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    d = pages.withColumn("_w", wrapped_parse(body))
-    d = d.withColumn("_single", is_single(F.col("_w"))) \
-        .withColumn("_elements", F.when(F.col("_single"), F.try_variant_get(F.col("_w"), "$[0]", "array<variant>")))
+    too_large = F.octet_length(F.col(body)) >= LARGE_BODY
+    fails = F.raise_error(F.lit("a page body is a valid JSON array too large to parse; land it as several pages")).cast("variant")
+    d = computed_once(pages, _w=wrapped_parse(body))
+    w = F.when(F.col("_w").isNull() & too_large & F.json_array_length(F.col(body)).isNotNull(), fails).otherwise(F.col("_w"))
+    d = computed_once(d, _single=is_single(w), _elements=F.when(is_single(F.col("_w")), F.try_variant_get(F.col("_w"), "$[0]", "array<variant>")))
     empty = F.length(F.col(body)) == 0
     kind = F.when(empty, F.lit("empty")).when(F.col("_elements").isNotNull(), F.lit("array")).otherwise(F.lit("corrupt"))
     all_objects = F.forall(F.col("_elements"), lambda e: is_object(e))
@@ -66,7 +73,7 @@ def records(pages: DataFrame, keep, body: str = "body", fields=RECORD_FIELDS) ->
 
 def records_from_documents(d: DataFrame, keep, fields=RECORD_FIELDS) -> DataFrame:
     """Like :func:`records`, over the output of :func:`documents`."""
-    x = d.filter(F.col("kind") == "array").select(*keep, F.posexplode(F.col("_elements")).alias("position", "_el"))
+    x = d.select(*keep, F.posexplode_outer(F.col("_elements")).alias("position", "_el"))
     x = x.filter(is_object(F.col("_el")))
     return x.select(*keep, F.col("position").cast("int").alias("position"),
                     *[record_field(F.col("_el"), f).alias(f) for f in fields])

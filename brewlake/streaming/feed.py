@@ -17,7 +17,7 @@ from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN
 from brewlake.session import materialize, new_work_dir
 from brewlake.sources import versioned
 from brewlake.sources.fs import path_kind
-from brewlake.streaming.runner import drain, table_stream
+from brewlake.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 
 def dedup_stream(rows: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def dedup_stream(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(rows.columns)
 
 
-def run_bronze_dedup(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def run_bronze_dedup(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Append the distinct streamed rows to the Parquet table ``out`` (exactly-once file sink)."""
     rows = dedup_stream(table_stream(spark, source_dir, "brewery_feed", max_files))
     drain(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
@@ -100,7 +100,7 @@ def _upserter(spark: SparkSession, root: str, gold_root: str | None, compact_eve
 
 
 def run_silver_upsert(spark: SparkSession, source_dir: str, silver_root: str, checkpoint: str,
-                      gold_root: str | None = None, max_files: int | None = None, compact_every: int = 10) -> None:
+                      gold_root: str | None = None, max_files: int = FILES_PER_BATCH, compact_every: int = 10) -> None:
     """Upsert each micro-batch of bronze rows into silver, merge-on-read.
 
     A micro-batch writes only its own latest row per id, as a delta folder
@@ -180,7 +180,7 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"), F.sum("distinct_ids").cast("bigint").alias("distinct_ids"))
 
 
-def run_landing_counts(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None,
+def run_landing_counts(spark: SparkSession, source_dir: str, root: str, max_files: int = FILES_PER_BATCH,
                        late_days: int = 6) -> DataFrame:
     """Count streamed rows per landing day and country, folding in rows up to ``late_days`` late.
 
@@ -240,7 +240,7 @@ def _alerter(spark: SparkSession, state_root: str, alerts_root: str):
     return alert
 
 
-def run_late_version_alerts(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+def run_late_version_alerts(spark: SparkSession, source_dir: str, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Alert on streamed rows older than a version of the same id received at an earlier landing time."""
     rows = table_stream(spark, source_dir, "brewery_feed", max_files)
     drain(rows.writeStream.foreachBatch(_alerter(spark, f"{root}/state", f"{root}/alerts")), f"{root}/checkpoint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.session import new_work_dir
 from brewlake.sources import tables, versioned
-from brewlake.streaming.runner import drain, table_stream
+from brewlake.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 WINDOW = "10 minutes"
 COUNTS = "source string, window_start timestamp, requests bigint, errors bigint, timeouts bigint, retries bigint, max_latency_ms int"
@@ -37,7 +37,7 @@ def _folder(spark: SparkSession, root: str):
     return fold
 
 
-def run_fetch_monitor(spark: SparkSession, source_dir: str, runs: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+def run_fetch_monitor(spark: SparkSession, source_dir: str, runs: DataFrame, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the request log: each request_id once (a repeated line in a later batch is
     dropped by the checkpointed dedup state), source from ``runs`` by a stream-static join,
     then window counts folded into a stored table after every micro-batch."""

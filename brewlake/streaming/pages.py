@@ -5,29 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.plans.jobs import land_pages
 from brewlake.session import new_work_dir
-from brewlake.sources import tables
 from brewlake.sources.landed import documents, records_from_documents
-from brewlake.streaming.runner import drain
-
-# Landing layout: <source>/ingested_at_YYYYMMDD/HHMMSS-<page>.json
-LANDED_PATH = r"([^/]+/ingested_at_([0-9]{8})/[0-9]{6}-([0-9]+)\.json)$"
-
-
-def landed_file_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Stream new files of the landed tree as (path, ingest_date, page, body); zero-byte files yield nothing."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.json")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(root).select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("body"))
-    return files.select(
-        F.regexp_extract("_abs", LANDED_PATH, 1).alias("path"),
-        F.regexp_extract("_abs", LANDED_PATH, 2).alias("ingest_date"),
-        F.regexp_extract("_abs", LANDED_PATH, 3).cast("bigint").alias("page"),
-        "body")
-
+from brewlake.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 def _ingest(records_out: str, rejects_out: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -41,17 +21,17 @@ def _ingest(records_out: str, rejects_out: str):
     return ingest
 
 
-def run_bronze_incremental(spark: SparkSession, landed_root: str, out: str, checkpoint: str, max_files: int | None = 1000) -> DataFrame:
-    """Append the records of files not processed before to the table ``out/records``.
+def run_bronze_incremental(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Append the records of pages not processed before to the table ``out/records``.
 
-    Each micro-batch writes its records, and the files it could not parse,
-    into a folder named by its batch id; a batch replayed after a restart
-    rewrites the same folder, so no file is lost or counted twice. At most
-    ``max_files`` files go into one micro-batch, so a large backlog is drained
-    in bounded batches.
+    Pages come from the stream of the ``landed_pages`` table in ``source_dir``, with the
+    landing day and page number that the landing recorded. Each micro-batch writes its
+    records, and the pages it could not parse, into a folder named by its batch id; a
+    batch replayed after a restart rewrites the same folder, so no page is lost or
+    counted twice.
     """
-    files = landed_file_stream(spark, landed_root, max_files)
-    drain(files.writeStream.foreachBatch(_ingest(f"{out}/records", f"{out}/rejects")), checkpoint)
+    landed = table_stream(spark, source_dir, "landed_pages", max_files).select("path", "ingest_date", "page", "body")
+    drain(landed.writeStream.foreachBatch(_ingest(f"{out}/records", f"{out}/rejects")), checkpoint)
     return spark.read.parquet(f"{out}/records").drop("batch")
 
 
@@ -61,9 +41,6 @@ def rejected_files(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw pages as files, then ingest them incrementally into the bronze record table."""
+    """The streamed raw pages, ingested incrementally into the bronze record table."""
     root = new_work_dir(spark, "stream-bronze")
-    land_pages(spark, tables.landed_pages(spark, data_dir), f"{root}/landed")
-    return run_bronze_incremental(spark, f"{root}/landed", f"{root}/bronze", f"{root}/checkpoint")
-
-
+    return run_bronze_incremental(spark, data_dir, f"{root}/bronze", f"{root}/checkpoint")

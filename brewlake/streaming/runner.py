@@ -8,7 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from brewlake.sources.fs import path_kind
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+#: Files that one micro-batch reads at most, so that a backlog is drained in bounded batches.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``: one file ``<name>.parquet``, or the part files
     of a folder ``<name>.parquet`` or ``<name>``.
 
@@ -23,10 +27,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     else:
         path, glob = folder, f"{name}.parquet"
     schema = spark.read.parquet(f"{path}/{glob}" if glob != "*.parquet" else path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,8 +1,14 @@
 """Page classification against Python's strict JSON parser on generated bodies."""
 
 import json
+import os
 import random
 
+import pytest
+
+from brewlake.functions.text import nfkc_fold
+from brewlake.plans import landing
+from brewlake.session import stored
 from brewlake.sources.landed import documents
 
 
@@ -48,3 +54,30 @@ def test_kinds_and_counts_match_strict_parser(spark):
         assert got[i][0] == kind, (b, got[i])
         if kind == "array":
             assert got[i][1] == n, (b, got[i])
+
+
+def test_valid_page_too_large_to_parse_stops_the_job(spark):
+    huge = "concat('[', repeat('1,', 24000000), '1]')"
+    with pytest.raises(Exception, match="too large to parse"):
+        documents(spark.range(1).selectExpr(f"{huge} AS body")).select("kind").collect()
+    cut_off = documents(spark.range(1).selectExpr("concat('[', repeat('1,', 9000000)) AS body"))
+    assert cut_off.select("kind", "reason").first() == ("corrupt", "not_json")
+
+
+def test_folding_works_on_a_frame_of_the_caller(spark):
+    rows = spark.createDataFrame([(" Stra\u00dfe  X ",), (None,)], "name string")
+    assert [r[0] for r in rows.select(nfkc_fold("name")).collect()] == ["strasse x", None]
+
+
+def test_stored_rows_are_removed_after_use(spark):
+    with stored(spark.range(5)) as rows:
+        folder = rows.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0].replace("//", "")
+        assert rows.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
+def test_bodies_are_parsed_once(spark, sf0001):
+    for query in (landing.page_records_explode, landing.corrupt_page_report, landing.bronze_schema_union,
+                  landing.declared_schema_read, landing.page_record_counts):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().replace("_", "").count("parsejson") == 1, query.__name__

@@ -120,13 +120,14 @@ def test_fetch_monitor(spark, sf001, tmp_path):
 
 
 def test_bronze_incremental_matches_explode(spark, sf001, tmp_path):
-    from brewlake.plans.jobs import land_pages
-    landed = str(tmp_path / "landed")
-    land_pages(spark, spark.read.parquet(f"{sf001}/landed_pages.parquet"), landed)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    pages.run_bronze_incremental(spark, landed, out, ck, max_files=5)
-    got = pages.run_bronze_incremental(spark, landed, out, ck, max_files=5)
-    want = landing.page_records_explode(spark, sf001)
+    # A landing whose path says nothing about its day or page number.
+    table = spark.read.parquet(f"{sf001}/landed_pages.parquet").withColumn("path", F.sha2("path", 256))
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    halves = table.randomSplit([0.5, 0.5], seed=3)
+    for half in halves:
+        half.repartition(7).write.mode("append").parquet(f"{src}/landed_pages")
+        got = pages.run_bronze_incremental(spark, src, out, ck, max_files=5)
+    want = landing.page_records_explode(spark, sf001).withColumn("path", F.sha2("path", 256))
     _same(got.select(*want.columns), want)
     corrupt = pages.rejected_files(spark, out).filter("kind = 'corrupt'").count()
     assert corrupt == landing.page_record_counts(spark, sf001).filter("kind = 'corrupt'").count()
