@@ -3,12 +3,13 @@
 Only documents longer than a sequence are cut. How the pieces fill sequences is
 a configuration linear program over their length histogram: a variable says how
 often a configuration, a multiset of lengths that fits one sequence, is used,
-and every length must be used as often as it occurs. Multiplicative weights
-solve it: a length's price is its tokens times a weight that shrinks
-exponentially with the part of its pieces already placed, and knapsack dynamic
-programming finds the configuration worth most at those prices, which is used
-as often as its scarcest length allows. Rounding packs what no well-filled
-configuration covers by best fit, longest first.
+and every length must be used as often as it occurs. Rounds of multiplicative
+weights solve it: a length's price is its tokens times a weight that shrinks
+exponentially with the share of its pieces that a round places. Knapsack dynamic
+programming finds the configurations worth most at those prices, none with more
+pieces than exist. Their average over the later rounds is the fractional
+solution. It is rounded down, and best fit, longest first, packs the rest. Where
+lengths are too rare for that to pay, best fit alone takes fewer sequences and is used.
 
 The histogram has at most one row per length, so the program's size doesn't
 grow with the corpus. Each piece then looks up its place from its rank among
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import math
 import os
 import zlib
 
@@ -34,10 +36,12 @@ from brewlake.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Rounds of multiplicative weights; the second half is averaged.
+ROUNDS = 120
 #: How sharply a length's weight falls as its pieces are placed.
-RATE = 0.5
-#: Share of a sequence that a configuration must fill to be used before rounding.
-WELL_FILLED = 0.995
+RATE = 0.1
+#: A round uses the configurations whose worth is within this share of the best one's.
+NEARLY_BEST = 0.02
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -75,59 +79,101 @@ def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int =
     return cut.select("id", "piece", start.alias("start"), length.alias("length"), "ids_crc32")
 
 
-def _worth_most(lengths: np.ndarray, prices: np.ndarray, size: int) -> dict[int, int]:
-    """The configuration with the highest total price, by knapsack dynamic programming over its tokens."""
-    best, last = np.zeros(size + 1), np.full(size + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(size + 1), side="right")
-    for room in range(1, size + 1):
-        best[room] = best[room - 1]
-        if n := fits[room]:
-            worth = prices[:n] + best[room - lengths[:n]]
-            at = worth.argmax()
-            if worth[at] > best[room]:
-                best[room], last[room] = worth[at], at
-    found, room = {}, size
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-            continue
-        found[int(last[room])] = found.get(int(last[room]), 0) + 1
-        room -= lengths[last[room]]
-    return found
+def _best_with_each(lengths: np.ndarray, count: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray:
+    """For each length, the copies of every length in the configuration worth most among those that hold it.
+
+    Knapsack dynamic programming over a sequence's tokens, in which no length is used more often than it occurs:
+    its copies are items of 1, 2, 4, ... copies and a rest.
+    """
+    items = []
+    for i in range(len(lengths))[::-1]:
+        free, copies = min(int(count[i]), size // int(lengths[i])), 1
+        while free > 0:
+            items.append((i, min(copies, free)))
+            free, copies = free - copies, 2 * copies
+    of, copies = np.array(items).T
+    tokens, worth = lengths[of] * copies, prices[of] * copies
+    best, last = np.zeros(size + 1), np.full((len(items) + 1, size + 1), -1, np.int32)
+    for k, (room, more) in enumerate(zip(tokens.tolist(), worth.tolist())):
+        last[k + 1] = last[k]
+        with_it = best[:-room] + more
+        last[k + 1, room:][with_it > best[room:]] = k
+        np.maximum(best[room:], with_it, out=best[room:])
+    found, own = np.eye(len(lengths), dtype=np.int64), np.arange(len(lengths))
+    room = size - lengths
+    item = last[-1, room]
+    while (going := item >= 0).any():
+        own, room, item = own[going], room[going], item[going]
+        np.add.at(found, (own, of[item]), copies[item])
+        room = room - tokens[item]
+        item = last[item, room]
+    return np.minimum(found, count)
+
+
+def _fractional(lengths: np.ndarray, count: np.ndarray, size: int) -> list[tuple[float, dict[int, int]]]:
+    """(times used, {number of a length: copies}) of a nearly optimal fractional solution, most used first."""
+    weights, used, covered = np.ones(len(lengths)), {}, np.zeros(len(lengths))
+    names = np.random.default_rng(0).integers(1, 2**62, len(lengths))
+    for step in range(ROUNDS):
+        prices = lengths * weights
+        configs = _best_with_each(lengths, count, prices, size)
+        keys, first = np.unique(configs @ names, return_index=True)
+        configs = configs[first].astype(float)
+        worth = configs @ prices
+        near = worth >= (1 - NEARLY_BEST) * worth.max()
+        keys, configs = keys[near], configs[near]
+        row, of = np.nonzero(configs)
+        copies, starts = configs[row, of], np.searchsorted(row, np.arange(len(configs)))
+        most = np.minimum.reduceat(count[of] / copies, starts)
+        crowded = most @ configs / count
+        times = most / np.maximum.reduceat(crowded[of], starts)
+        placed = times @ configs / count
+        weights *= np.exp(-RATE * placed)
+        weights /= weights.max()
+        if step >= ROUNDS // 2:
+            covered += placed
+            for key, n, at, end in zip(keys.tolist(), times.tolist(), starts, [*starts[1:], len(row)]):
+                if key not in used:
+                    used[key] = [0, dict(zip(of[at:end].tolist(), copies[at:end].astype(int).tolist()))]
+                used[key][0] += n
+    scale = (count * lengths).sum() / (covered * count * lengths).sum()
+    return sorted(((n * scale, config) for n, config in used.values()), key=lambda x: -x[0])
+
+
+def _best_fit(lengths: np.ndarray, left: np.ndarray, size: int) -> list[tuple[int, dict[int, int]]]:
+    """Pack all that is ``left``: the longest piece first, then always the longest that still fits."""
+    chosen, left = [], left.copy()
+    while left.any():
+        config, room, i = {}, size, len(lengths)
+        while (i := min(i, int(np.searchsorted(lengths, room, side="right"))) - 1) >= 0:
+            if copies := min(room // int(lengths[i]), int(left[i])):
+                config[i] = copies
+                room -= copies * int(lengths[i])
+        chosen.append(_use(config, lengths, left))
+    return chosen
+
+
+def _use(config: dict[int, int], lengths: np.ndarray, left: np.ndarray, most: float = math.inf) -> tuple[int, dict[int, int]]:
+    """Take a configuration's pieces from ``left`` as often as they last, at most ``most`` times."""
+    times = min(most, *(int(left[i]) // n for i, n in config.items()))
+    for i, n in config.items():
+        left[i] -= times * n
+    return times, {int(lengths[i]): n for i, n in config.items()}
 
 
 def configurations(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, dict[int, int]]]:
     """(times used, {length: copies}): configurations that together use every length as often as it occurs."""
-    chosen = [(histogram[size], {size: 1})] if histogram.get(size) else []
+    whole = [(histogram[size], {size: 1})] if histogram.get(size) else []
     lengths = np.array(sorted(x for x, n in histogram.items() if n and x < size), np.int64)
+    if not len(lengths):
+        return whole
     count = np.array([histogram[int(x)] for x in lengths], np.int64)
-    left = count.copy()
-
-    def use(config: dict[int, int]) -> None:
-        times = min(int(left[i]) // n for i, n in config.items())
-        chosen.append((times, {int(lengths[i]): n for i, n in config.items()}))
-        for i, n in config.items():
-            left[i] -= times * n
-
-    while left.any():
-        open_ = np.flatnonzero(left)
-        prices = lengths[open_] * np.exp(-RATE * (1 - left[open_] / count[open_]))
-        config = {int(open_[i]): min(n, int(left[open_[i]])) for i, n in _worth_most(lengths[open_], prices, size).items()}
-        if sum(int(lengths[i]) * n for i, n in config.items()) < WELL_FILLED * size:
-            break
-        use(config)
-    while left.any():
-        config, room = {}, size
-        while room and len(fit := np.flatnonzero((left > 0) & (lengths <= room))):
-            usable = [i for i in fit[::-1][:64] if left[i] > config.get(int(i), 0)] or [i for i in fit[::-1] if left[i] > config.get(int(i), 0)]
-            if not usable:
-                break
-            i = int(usable[0])
-            copies = min(room // int(lengths[i]), int(left[i]) - config.get(i, 0))
-            config[i] = config.get(i, 0) + copies
-            room -= copies * int(lengths[i])
-        use(config)
-    return chosen
+    left, chosen = count.copy(), []
+    for times, config in _fractional(lengths, count, size):
+        if times >= 1:
+            chosen.append(_use(config, lengths, left, int(times)))
+    rounded = [c for c in chosen if c[0]] + _best_fit(lengths, left, size)
+    return whole + min(rounded, _best_fit(lengths, count, size), key=lambda found: sum(times for times, _ in found))
 
 
 def _places(chosen: list[tuple[int, dict[int, int]]]) -> list[tuple]:

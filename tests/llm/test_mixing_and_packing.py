@@ -61,6 +61,17 @@ def test_configurations_use_every_length_exactly():
     assert packing.configurations({}) == []
 
 
+def test_configurations_come_close_to_the_optimum():
+    """Lengths cut from full sequences, so the fewest sequences that can hold them are known."""
+    assert sum(times for times, _ in packing.configurations({256: 4000, 768: 4000})) == 4000
+    rng, histogram = random.Random(1), {}
+    for _ in range(5):
+        cuts = sorted(rng.sample(range(1, 1024), rng.choice([1, 2, 2, 3])))
+        for a, b in zip([0, *cuts], [*cuts, 1024]):
+            histogram[b - a] = histogram.get(b - a, 0) + 1000
+    assert sum(times for times, _ in packing.configurations(histogram)) <= 1.002 * 5000
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
