@@ -137,6 +137,13 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return pairs.unionByName(linked)
 
 
+def _linked_prints(seen: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(fp, first) with the smallest id of each fingerprint in ``seen``, and (fp, first, component) of the linked ones."""
+    prints = materialize(seen.groupBy("fp").agg(F.min("id").alias("first")))
+    groups = connected_components(close_fingerprints(prints.select("fp"), max_bits))
+    return prints, materialize(prints.join(groups, prints.fp == groups.node).select("fp", "first", "component"))
+
+
 def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text",
                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(id, fingerprint, component_id) for every row: its SimHash as 16 hex digits and the smallest
@@ -147,9 +154,7 @@ def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """
     seen = with_fingerprint(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), "text", shingle_words, "fp")
     seen = materialize(seen.select("id", "fp"))
-    prints = materialize(seen.groupBy("fp").agg(F.min("id").alias("first")))
-    groups = connected_components(close_fingerprints(prints.select("fp"), max_bits))
-    linked = materialize(prints.join(groups, prints.fp == groups.node).select("fp", "first", "component"))
+    prints, linked = _linked_prints(seen, max_bits)
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     moved = linked.join(lowest, "component").select("fp", "lowest")
     named = materialize(prints.join(moved, "fp", "left").select("fp", F.coalesce("lowest", "first").alias("component_id")))
@@ -159,10 +164,19 @@ def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
 def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text",
                       shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash_groups(docs, id, text, shingle_words, max_bits)
-    surplus = groups.filter(F.col(id) != F.col("component_id")).select(id)
-    return docs.join(surplus, id, "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: one with the smallest id.
+
+    Null ids come after all others. Of rows that share the id and the fingerprint, any one stays.
+    """
+    marked = with_fingerprint(docs, text, shingle_words, "_fp")
+    seen = materialize(marked.select(F.col(id).alias("id"), F.col("_fp").alias("fp")))
+    prints, linked = _linked_prints(seen, max_bits)
+    rank = F.struct(F.col("first").isNull().alias("unnamed"), "first", "fp")
+    kept = linked.groupBy("component").agg(F.min(rank).alias("kept")).select("kept.fp", "kept.first")
+    alone = prints.join(linked, "fp", "left_anti").select("fp", "first")
+    kept = materialize(alone.unionByName(kept).select(F.col("fp").alias("_kept_fp"), F.col("first").alias("_kept_id")))
+    rows = marked.join(kept, (F.col("_fp") == F.col("_kept_fp")) & F.col(id).eqNullSafe(F.col("_kept_id")), "left_semi")
+    return rows.dropDuplicates(["_fp"]).select(docs.columns)
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

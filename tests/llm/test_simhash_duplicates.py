@@ -61,5 +61,13 @@ def test_groups_keep_every_row(spark):
     assert got == [(3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (9, 8)]
     kept = sd.one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 7, 8]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
     assert sd.simhash_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Rows without an id, and an id that stands for two different texts."""
+    fox, sea = "the quick brown fox jumps over the lazy dog", "a calm sea under a clear evening sky"
+    rows = [(None, fox), (None, fox), (2, sea), (2, "one more text of its own"), (1, sea), (None, sea)]
+    kept = sd.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=lambda r: r.text) == [(1, sea), (2, "one more text of its own"), (None, fox)]
