@@ -4,9 +4,9 @@ Each source's documents, in a fixed random order, are cut into blocks of about
 ``BLOCK_CHARS`` characters. Block ``j`` of a source with weight ``w`` may start at
 slot ``floor(j / w)`` and is due by slot ``ceil((j + 1) / w)``; giving each slot to the
 released block that is due first keeps every source within one block of its
-target at every slot. That schedule repeats, so it is worked out for one cycle
-from the list of sources alone. When a source runs out, the others go on in
-their own proportions, so every document is placed exactly once.
+target at every slot, however long the corpus. The schedule needs only the number
+of blocks of each source. When a source runs out, the others go on in their own
+proportions, so every document is placed exactly once.
 
 Placing the documents takes DataFrame operations only. A source of any size is
 numbered in hashed parts whose lengths are then summed, not in one window.
@@ -14,9 +14,11 @@ numbered in hashed parts whose lengths are then summed, not in one window.
 
 from __future__ import annotations
 
+import heapq
 import json
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,48 +26,44 @@ from brewlake.session import materialize
 from brewlake.sources.tables import read_table
 
 BLOCK_CHARS = 200_000
-CYCLE_SLOTS = 1_000
 #: The schedule covers every source; more distinct names than this are not data sources.
 MAX_SOURCES = 5_000
 #: Power of a source's size that is its target weight where none are given; 1 keeps the natural shares.
 TEMPERATURE = 0.7
 
 
-def shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of a cycle for each source: at least one each, and within one slot of the exact share where that allows."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    given = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    for s in sorted(weights, key=lambda s: (given[s] - exact[s], s))[:max(0, slots - sum(given.values()))]:
-        given[s] += 1
-    return given
-
-
-def cycle(given: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one cycle, by earliest deadline among released blocks."""
-    slots, done = sum(given.values()), dict.fromkeys(given, 0)
-    taken = {s: [] for s in given}
-    for slot in range(slots):
-        due = min((-(-(done[s] + 1) * slots // n), s) for s, n in given.items() if done[s] < n and done[s] * slots // n <= slot)
-        taken[due[1]].append(slot)
-        done[due[1]] += 1
-    return taken
-
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[int]]:
+    """The slots of each source's blocks, by earliest deadline among released blocks.
 
-def schedule(blocks: dict[str, int], weights: dict[str, float], slots: int = CYCLE_SLOTS) -> list[dict]:
-    """For each source, its phases: from which block and slot on it takes which slots of every cycle."""
-    left, start, base, phases = dict(blocks), dict.fromkeys(blocks, 0), 0, {s: [] for s in blocks}
+    Releases and deadlines follow from the exact targets: how many blocks of each source
+    are due at a time, at proportions that change whenever a source has run out.
+    """
+    left, now = {s: float(n) for s, n in blocks.items() if n > 0}, 0.0
+    due = {s: ([0.0], [0.0]) for s in left}
     while left:
-        given = shares({s: weights[s] for s in left}, max(slots, 4 * len(left)))
-        turns = min(left[s] // given[s] for s in left) + 1
-        for s, taken in cycle(given).items():
-            phases[s].append({"from_block": start[s], "base": base, "length": sum(given.values()), "slots": taken})
-            start[s] += turns * given[s]
-            left[s] -= turns * given[s]
-        base += turns * sum(given.values())
-        for s in [s for s, n in left.items() if n <= 0]:
-            del left[s]
-    return [{"_source": s, "phases": p} for s, p in phases.items()]
+        total = math.fsum(weights[s] for s in left)
+        step = min(n * total / weights[s] for s, n in left.items())
+        now += step
+        for s in list(left):
+            left[s] -= step * weights[s] / total
+            if left[s] < 1e-6:
+                del left[s]
+            due[s][0].append(now)
+            due[s][1].append(blocks[s] - left.get(s, 0.0))
+    times = {s: np.interp(np.arange(blocks[s] + 1), reached, at) for s, (at, reached) in due.items()}
+    release = {s: np.floor(t[:-1] + 1e-6).astype(int).tolist() for s, t in times.items()}
+    deadline = {s: np.ceil(t[1:] - 1e-6).astype(int).tolist() for s, t in times.items()}
+    taken, ready = {s: [] for s in blocks}, []
+    waiting = [(0, s) for s in sorted(release)]
+    for slot in range(sum(map(len, release.values()))):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline[s][len(taken[s])], s))
+        _, s = heapq.heappop(ready)
+        taken[s].append(slot)
+        if len(taken[s]) < blocks[s]:
+            heapq.heappush(waiting, (release[s][len(taken[s])], s))
+    return taken
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", text: str = "text",
@@ -91,20 +89,18 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "d
     if missing := sorted(s for s in totals if not weights.get(s, 0) > 0):
         raise ValueError(f"no positive weight for the sources {missing[:10]}")
     plan = schedule({s: (n - 1) // block_chars + 1 for s, n in totals.items()}, weights)
-    kind = "array<struct<_source: string, phases: array<struct<from_block: long, base: long, length: int, slots: array<int>>>>>"
-    phases = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), kind)))
+    kind = "array<struct<_source: string, slots: array<long>>>"
+    lists = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([{"_source": s, "slots": x} for s, x in plan.items()])), kind)))
+    slots = lists.select("_source", F.posexplode("slots").alias("_block", "_slot")).withColumn("_block", F.col("_block").cast("long"))
 
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_source", "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     earlier = Window.partitionBy("_source", "_part").orderBy("_hash", id).rowsBetween(Window.unboundedPreceding, -1)
     placed = named.withColumn("_within", F.coalesce(F.sum("_chars").over(earlier), F.lit(0)))
-    placed = placed.join(starts, ["_source", "_part"]).join(F.broadcast(phases), "_source")
+    placed = placed.join(starts, ["_source", "_part"])
     placed = placed.withColumn("_offset", F.col("_start") + F.col("_within"))
     placed = placed.withColumn("_block", F.floor(F.col("_offset") / block_chars))
-    placed = placed.withColumn("_phase", F.element_at(F.filter("phases", lambda p: p["from_block"] <= F.col("_block")), -1))
-    turn, per = F.col("_block") - F.col("_phase.from_block"), F.size("_phase.slots")
-    slot = F.col("_phase.base") + F.floor(turn / per) * F.col("_phase.length") + F.element_at("_phase.slots", (turn % per + 1).cast("int"))
-    return placed.withColumn("_slot", slot)
+    return placed.join(F.broadcast(slots), ["_source", "_block"])
 
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -14,13 +14,23 @@ from brewlake.llm import source_mixing as mixing
 def test_every_slot_is_within_one_block_of_the_target():
     for given in ({"a": 500, "b": 300, "c": 150, "d": 49, "e": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 7}):
         slots = sum(given.values())
-        taken = mixing.cycle(given)
+        taken = mixing.schedule(given, given)
         assert sorted(s for own in taken.values() for s in own) == list(range(slots))
         for source, own in taken.items():
             done = np.cumsum(np.isin(np.arange(slots), own))
             assert np.abs(done - np.arange(1, slots + 1) * given[source] / slots).max() < 1
 
 
+def test_long_schedules_keep_the_exact_weights():
+    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 2**0.5, "b": 1, "rare": 1e-4}):
+        total, slots = sum(weights.values()), 30_000
+        taken = mixing.schedule({s: int(w / total * slots) + 1 for s, w in weights.items()}, weights)
+        end = min(own[-1] for s, own in taken.items() if s != "rare")
+        for source, own in taken.items():
+            done = np.cumsum(np.isin(np.arange(end), own))
+            assert np.abs(done - np.arange(1, end + 1) * weights[source] / total).max() < 1 + 1e-6
+
+
 def test_mixing_places_every_document_once(spark):
     rng = random.Random(2)
     rows = [(i, "x" * rng.randrange(30), rng.choice(["big"] * 6 + ["small", None]), i) for i in range(3000)] + [(7, None, "big", 0)] * 2
