@@ -42,6 +42,8 @@ ROUNDS = 120
 RATE = 0.1
 #: A round uses the configurations whose worth is within this share of the best one's.
 NEARLY_BEST = 0.02
+#: Parts of an ordered corpus over which each configuration is spread, so that no kind of sequence gathers at an end.
+STRETCHES = 16
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,8 +58,9 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None) -> DataFrame:
-    """(id, piece, start, length, ids_crc32): every document's tokens, its end token included, in pieces of
+def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None,
+           also: tuple[str, ...] = ()) -> DataFrame:
+    """(id, piece, start, length, ids_crc32) and the columns ``also``: every document's tokens, its end token included, in pieces of
     ``size`` tokens of which only the first may be shorter. A null text is an empty one: just the end token."""
     ship_package(docs.sparkSession)
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -71,12 +74,12 @@ def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int =
             found.append((len(ids), [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
         return pd.DataFrame(found, columns=["tokens", "checksums"])
 
-    cut = docs.select(F.col(id).alias("id"), tokenized.asNondeterministic()(F.col(text)).alias("t"))
-    cut = cut.select("id", F.col("t.tokens").alias("tokens"), F.posexplode("t.checksums").alias("piece", "ids_crc32"))
+    cut = docs.select(F.col(id).alias("id"), *also, tokenized.asNondeterministic()(F.col(text)).alias("t"))
+    cut = cut.select("id", *also, F.col("t.tokens").alias("tokens"), F.posexplode("t.checksums").alias("piece", "ids_crc32"))
     first = (F.col("tokens") - 1) % size + 1
     start = F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece") - 1) * size).cast("long")
     length = F.when(F.col("piece") == 0, first).otherwise(size).cast("long")
-    return cut.select("id", "piece", start.alias("start"), length.alias("length"), "ids_crc32")
+    return cut.select("id", "piece", start.alias("start"), length.alias("length"), "ids_crc32", *also)
 
 
 def _best_with_each(lengths: np.ndarray, count: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray:
@@ -176,6 +179,17 @@ def configurations(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> li
     return whole + min(rounded, _best_fit(lengths, count, size), key=lambda found: sum(times for times, _ in found))
 
 
+def _spread(chosen: list[tuple[int, dict[int, int]]]) -> list[tuple[int, dict[int, int]]]:
+    """The same configurations, each used evenly over ``STRETCHES`` parts of the sequences."""
+    stretches = [[] for _ in range(STRETCHES)]
+    for i, (times, config) in enumerate(chosen):
+        edges = [math.floor(times * s / STRETCHES + i * 0.618 % 1) for s in range(STRETCHES)] + [times]
+        for stretch, a, b in zip(stretches, edges, edges[1:]):
+            if b > a:
+                stretch.append((b - a, config))
+    return [used for stretch in stretches for used in stretch]
+
+
 def _places(chosen: list[tuple[int, dict[int, int]]]) -> list[tuple]:
     """For each length, which of its ranks go to which sequences and offsets."""
     runs, used, base = {}, {}, 0
@@ -189,31 +203,55 @@ def _places(chosen: list[tuple[int, dict[int, int]]]) -> list[tuple]:
     return list(runs.items())
 
 
-def packed(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None) -> DataFrame:
+def packed(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None,
+           order: tuple[str, str] | None = None) -> DataFrame:
     """One row per piece of a document: (id, piece, start, length, ids_crc32, sequence_id, offset).
 
     The pieces of a sequence stand one behind the other from offset 0. Repeated documents are packed as often as
     they occur; null, empty and very long texts are packed like others; an empty table gives an empty result.
+
+    ``order`` names two columns that order the documents: a stretch, and the place within it. Pieces of equal length
+    are then placed in that order, and sequences are numbered by the place of their first piece.
     """
     spark = docs.sparkSession
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cut = materialize(pieces(docs, id, text, size, tokenizers).withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.lit(parts))))
+    if order:
+        docs = docs.withColumns({"_part": F.col(order[0]), "_place": F.col(order[1])})
+        cut = pieces(docs, id, text, size, tokenizers, ("_part", "_place")).withColumnsRenamed({"_part": "part", "_place": "place"})
+    else:
+        cut = pieces(docs, id, text, size, tokenizers).withColumns({"part": F.pmod(F.xxhash64("id", "piece"), F.lit(parts)), "place": F.lit(0)})
+    cut = materialize(cut)
     sizes = materialize(cut.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")))
     histogram = {r[0]: r[1] for r in sizes.groupBy("length").agg(F.sum("n")).collect()}
+    chosen = configurations(histogram, size)
     runs = spark.createDataFrame(
-        _places(configurations(histogram, size)),
+        _places(_spread(chosen) if order else chosen),
         "length long, runs array<struct<from_rank: long, base: long, copies: long, place: long>>")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("length", "part").orderBy("id", "piece")
+    within = Window.partitionBy("length", "part").orderBy("place", "id", "piece")
     ranked = cut.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["length", "part"])
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("earlier")).join(F.broadcast(runs), "length")
     ranked = ranked.withColumn("run", F.element_at(F.filter("runs", lambda r: r["from_rank"] <= F.col("rank")), -1))
     nth = F.col("rank") - F.col("run.from_rank")
-    return ranked.select(
-        F.col("id").alias(id), "piece", "start", "length", "ids_crc32",
+    found = ranked.select(
+        "id", "piece", "start", "length", "ids_crc32", "part", "place",
         (F.col("run.base") + F.floor(nth / F.col("run.copies"))).alias("sequence_id"),
         (F.col("run.place") + nth % F.col("run.copies") * F.col("length")).alias("offset"))
+    if order:
+        found = _numbered_in_order(materialize(found))
+    return found.select(F.col("id").alias(id), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _numbered_in_order(found: DataFrame) -> DataFrame:
+    """``found`` with its sequences numbered from 0 by the part and place of their first piece."""
+    first = found.filter("offset = 0").select("sequence_id", "part", "place", "piece")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = first.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("part").orderBy("place", "piece", "sequence_id")
+    number = first.withColumn("number", F.row_number().over(within) - 1).join(starts, "part")
+    number = number.select("sequence_id", (F.col("number") + F.col("earlier")).alias("number"))
+    return found.join(number, "sequence_id").withColumn("sequence_id", F.col("number"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ run again from files and no plan spans two stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewlake.llm.quality_rules import good_documents
 from brewlake.llm.sequence_packing import packed
@@ -18,6 +19,9 @@ from brewlake.llm.toxicity_neighbours import civil_documents, held_out
 from brewlake.session import new_work_dir
 from brewlake.sources.tables import read_table
 
+#: Rows of a file that are ranked together when documents are packed in order.
+STRETCH_ROWS = 10_000
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are mostly toxic."""
@@ -40,8 +44,10 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of fixed length."""
-    return packed(docs)
+    """Pack the documents into sequences of fixed length that keep the order of the files and their rows."""
+    row = F.col("_metadata.row_index")
+    stretch = F.struct(F.col("_metadata.file_name").alias("file"), F.floor(row / STRETCH_ROWS).alias("stretch"))
+    return packed(docs.withColumns({"_stretch": stretch, "_row": row}), order=("_stretch", "_row"))
 
 
 STAGES = [

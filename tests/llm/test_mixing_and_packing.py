@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from brewlake.llm import sequence_packing as packing
 from brewlake.llm import source_mixing as mixing
 
@@ -104,3 +105,17 @@ def test_packing_round_trip(spark):
         filled[r.sequence_id] = r.offset + r.length
     assert max(filled.values()) <= 1024
     assert packing.packed(docs.limit(0)).count() == 0
+
+
+def test_sources_keep_their_shares_along_the_sequences(spark, tmp_path):
+    """Made-up documents: those of one source are longer and have higher ids than those of the other."""
+    rng = random.Random(6)
+    rows = [(i, "word " * rng.randrange(100, 500), "a") for i in range(1500)] + [(5000 + i, "word " * rng.randrange(300, 900), "b") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixing.mixed(docs, {"a": 1, "b": 2}, block_chars=5000).orderBy("_slot", "_offset").select(docs.columns).write.parquet(str(tmp_path / "mixed"))
+    found = corpus_pipeline.packing(spark, spark.read.parquet(str(tmp_path / "mixed")), "").toPandas()
+    assert sorted(found.sequence_id.unique()) == list(range(found.sequence_id.nunique()))
+    part = found.sequence_id * 10 // (found.sequence_id.max() + 1)
+    tokens = found.assign(b=found.length * (found.doc_id >= 5000)).groupby(part)[["b", "length"]].sum()
+    shares = (tokens.b / tokens.length)[:7]
+    assert (abs(shares - 2 / 3) < 0.08).all(), shares
