@@ -35,7 +35,7 @@ from brewlake.sources.tables import read_table
 CONSTANT, CONSTANT_IN_ARTICLE = 0.5, 0.9
 #: Alignments that a host needs before anything counts as its template.
 LEAST_ALIGNMENTS = 2
-#: Child lists with more pairs than this are aligned from both ends instead of by dynamic programming.
+#: Child lists with more pairs than this are first cut at subtrees that both have; dynamic programming aligns the gaps.
 MATCHED_PAIRS = 4_096
 
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -179,24 +179,58 @@ def constants(a: tuple, b: tuple) -> tuple[int, list[int]]:
             return (2, [x[0]]) if x[0] == y[0] else (1, [])
         return constants(x, y) if x[1] is not None and y[1] is not None and x[0] == y[0] else (0, [])
 
-    if len(left) * len(right) > MATCHED_PAIRS:
-        pairs = [pair(x, y) for x, y in zip(left, right)]
-        return size + sum(p[0] for p in pairs), found + [m for p in pairs for m in p[1]]
-    best = [(0, None)] * (len(right) + 1)
-    for x in left:
-        row = [(0, None)]
-        for j, y in enumerate(right):
-            here = pair(x, y)
-            options = [best[j + 1], row[j]]
-            if here[0]:
-                options.append((best[j][0] + here[0], (best[j][1], here[1])))
-            row.append(max(options, key=lambda o: o[0]))
-        best = row
-    total, chain = best[-1]
-    while chain:
-        chain, marks = chain
-        found += marks
-    return size + total, found
+    def align(left: list[tuple], right: list[tuple]) -> None:
+        nonlocal size
+        best = [(0, None)] * (len(right) + 1)
+        for x in left:
+            row = [(0, None)]
+            for j, y in enumerate(right):
+                here = pair(x, y)
+                options = [best[j + 1], row[j]]
+                if here[0]:
+                    options.append((best[j][0] + here[0], (best[j][1], here[1])))
+                row.append(max(options, key=lambda o: o[0]))
+            best = row
+        total, chain = best[-1]
+        size += total
+        while chain:
+            chain, marks = chain
+            found.extend(marks)
+
+    anchors = _common(list(map(_hashed, left)), list(map(_hashed, right))) if len(left) * len(right) > MATCHED_PAIRS else []
+    i = j = 0
+    for x, y in anchors:
+        align(left[i:x], right[j:y])
+        align(left[x:x + 1], right[y:y + 1])
+        i, j = x + 1, y + 1
+    align(left[i:], right[j:])
+    return size, found
+
+
+def _hashed(node: tuple) -> int:
+    """A hash of a whole subtree."""
+    return hash((node[0], None if node[1] is None else tuple(map(_hashed, node[1]))))
+
+
+def _common(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Positions in ``a`` and ``b`` of a longest common subsequence, found for all of ``b`` at once by bits."""
+    where, every = {}, (1 << len(b)) - 1
+    for j, y in enumerate(b):
+        where[y] = where.get(y, 0) | 1 << j
+    rows = [every]
+    for x in a:
+        hit = rows[-1] & where.get(x, 0)
+        rows.append((rows[-1] + hit | rows[-1] - hit) & every)
+    pairs, i, j = [], len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        elif rows[i - 1] >> j - 1 & 1:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+        else:
+            i -= 1
+    return pairs[::-1]
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

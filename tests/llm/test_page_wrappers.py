@@ -1,5 +1,7 @@
 """Templates are learned per host and removed; landmarks, odd markup and odd rows have defined results."""
 
+import random
+
 from brewlake.llm import page_wrappers as wrappers
 
 
@@ -19,6 +21,27 @@ def test_alignment_finds_constant_runs_around_moved_content():
     assert wrappers.constants(page(), page("a"))[1] == []
 
 
+def test_long_pages_are_aligned_around_inserted_blocks():
+    page = lambda blocks: wrappers._tree(*wrappers.outline(wrappers.read_page("".join(f"<div>{b}</div>" for b in blocks))[0]))
+    mark = lambda text: wrappers.read_page(f"<div>{text}</div>")[1][0].mark
+    one = [f"notice {i}" if i % 5 == 2 else f"one {i}" for i in range(100)]
+    two = ["inserted", *(x.replace("one", "two") for x in one)]
+    assert sorted(wrappers.constants(page(one), page(two))[1]) == sorted(mark(x) for x in one if x.startswith("notice"))
+
+
+def test_common_subsequences_are_longest():
+    rng = random.Random(8)
+    for _ in range(200):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        pairs = wrappers._common(a, b)
+        assert len(pairs) == longest[-1][-1] and all(a[i] == b[j] for i, j in pairs)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+
+
 def test_host_templates_are_removed(spark):
     """Pages without landmarks: only their host tells menu from content. The pages are made up."""
     rows = []
