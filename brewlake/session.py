@@ -107,7 +107,7 @@ def ship_package(spark: SparkSession) -> None:
 
     import brewlake
 
-    from brewlake.sources.fs import fs_and_base
+    from brewlake.sources.fs import write_bytes
 
     pkg = os.path.dirname(os.path.abspath(brewlake.__file__))
     buf = io.BytesIO()
@@ -118,9 +118,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     target = f"{new_work_dir(spark, 'package')}/brewlake.zip"
-    filesystem, path = fs_and_base(target)
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(buf.getvalue())
+    write_bytes(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
