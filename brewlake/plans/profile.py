@@ -26,10 +26,14 @@ COORD_TOLERANCE = 5.0
 
 def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of silver: nulls, blanks, stray outer white space, distinct values, lengths."""
-    silver = feed_silver_frame(spark, data_dir).select(*FEED_TEXT_COLUMNS)
-    long = silver.unpivot([], FEED_TEXT_COLUMNS, "column", "v")
+    return completeness(feed_silver_frame(spark, data_dir).select(*FEED_TEXT_COLUMNS))
+
+
+def completeness(silver: DataFrame) -> DataFrame:
+    """One row per column of ``silver``, all of text; without rows the counts are 0 and the lengths null."""
+    long = silver.unpivot([], silver.columns, "column", "v")
     v = F.col("v")
-    return long.groupBy("column").agg(
+    counts = long.groupBy("column").agg(
         F.count_if(v.isNull()).alias("n_null"),
         F.count_if(v.isNotNull() & ~is_present(v)).alias("n_blank"),
         F.count_if(v.isNotNull() & has_other_outer_space(v)).alias("n_other_space"),
@@ -37,6 +41,8 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.length(v)).cast("int").alias("min_len"),
         F.max(F.length(v)).cast("int").alias("max_len"),
     )
+    columns = silver.sparkSession.createDataFrame([(c,) for c in silver.columns], "column string")
+    return columns.join(counts, "column", "left").fillna(0, ["n_null", "n_blank", "n_other_space", "n_distinct"])
 
 
 def location_reference(silver: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ rows per type, state and country exactly as stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN, REQUI
 from brewlake.session import new_work_dir
 from brewlake.sources import layers, tables
 
+log = logging.getLogger(__name__)
+
 
 def with_partition_key(df: DataFrame, cols=("country", "state"), name: str = PARTITION_COLUMN, sep: str = "_") -> DataFrame:
     """Adds ``name`` = the ``cols`` joined by ``sep`` as stored; null if any part is null."""
@@ -98,11 +102,17 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing the required-field rule with their reasons, written beside silver and read back."""
+    """Rows failing the required-field rule with their reasons, written beside silver and read back.
+
+    The quarantine is written first, so it is complete even where no row is left for silver.
+    """
     q = quarantine(tables.feed(spark, data_dir))
     root = new_work_dir(spark, "layers")
-    publish_feed_silver(spark, data_dir, f"{root}/silver")
     layers.publish(q, f"{root}/quarantine")
+    try:
+        publish_feed_silver(spark, data_dir, f"{root}/silver")
+    except layers.EmptyResultError:
+        log.warning("every row is in quarantine; silver stays as it is")
     return layers.read_back(spark, f"{root}/quarantine", q)
 
 

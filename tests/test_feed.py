@@ -1,9 +1,10 @@
 """Silver, gold and audits over the bronze record table, checked against DuckDB."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake import reference_sql
-from brewlake.plans import silver
+from brewlake.plans import profile, silver
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -34,3 +35,11 @@ def test_gold_sums_to_silver(spark, sf001):
 
 def test_partition_layout_reads_back_written_folders(spark, sf001):
     assert_same(silver.silver_partition_layout(spark, sf001), duck(sf001, reference_sql.load("silver_partition_layout")))
+
+
+def test_all_rows_in_quarantine(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(f"{sf0001}/brewery_feed.parquet").withColumn("city", F.lit(" "))
+    feed.write.parquet(str(tmp_path / "brewery_feed.parquet"))
+    assert silver.rejected_rows_quarantine(spark, str(tmp_path)).count() == feed.count()
+    counts = profile.field_completeness_profile(spark, str(tmp_path)).collect()
+    assert len(counts) == 14 and all((r.n_null, r.n_distinct, r.max_len) == (0, 0, None) for r in counts)
