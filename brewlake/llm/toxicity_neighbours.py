@@ -1,18 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over marker stems: the first letters of words that
-the labelled examples show to be far more common in toxic texts. The nearest
-examples by exact cosine vote with a weight that falls with their distance, and
-the vote is drawn towards the overall rate where neighbours are few or far.
-
-Examples lie in an inverted index cut into blocks of ``BLOCK`` examples. For each
-stem the index keeps the highest weight in each block, so a block whose summed
-maxima can't beat the neighbours found so far is skipped without being read.
-A text without any marker stem is equally far from every indexed example; its
-score is the toxic share of the labelled examples that have none either.
-
-At most ``SAMPLE_ROWS`` labelled examples are used (the lowest hashes of their
-ids), which bounds the index that goes to every task. Every whole text is scored.
+Texts become TF-IDF vectors over all their whole words. A word's weight also grows
+with how surely the labelled examples show that it tells toxic from harmless texts
+(its log-likelihood ratio), so that one insult in a long text outweighs the small talk
+around it. The nearest examples by exact cosine vote with a weight that falls with
+their distance, and the vote is drawn towards the overall rate.
+
+Examples lie in an inverted index cut into blocks of ``BLOCK``. For each word the index
+keeps only the blocks that it occurs in, with its highest weight there. The heaviest words
+of a text are read first. For all others, blocks whose summed maxima can't lift an example
+above the neighbours found so far are skipped without being read.
+
+At most ``SAMPLE_ROWS`` labelled rows are used (the lowest hashes of their ids), which
+bounds the index that goes to every task. Every whole text is scored.
 """
 
 from __future__ import annotations
@@ -23,159 +23,194 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.llm.columns import free_name
 from brewlake.session import materialize, ship_package
 from brewlake.sources.tables import read_table
 
-SAMPLE_ROWS = 20_000
-STEM_CHARS = 4
-MAX_STEMS = 2_000
-#: Toxic examples with different texts that a marker stem needs: this many, and this share of all toxic ones.
-LEAST_EXAMPLES, LEAST_SHARE = 5, 0.02
+SAMPLE_ROWS = 8_000
 NEIGHBOURS = 15
 BLOCK = 64
+#: Words of a text whose postings are read whole, to learn what the blocks must beat for the other words.
+HEAVIEST = 64
+EVIDENCE_WORDS = 5
 
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", bytes(range(97, 123)) + b" " * 31)
 
 
-def stems(text: str | None) -> list[str]:
-    """The first letters of each word, lower-cased, punctuation aside."""
-    words = (text or "").encode("utf-8", "replace").translate(_FOLD).decode().split()
-    return [w[:STEM_CHARS] for w in words]
+def word_counts(text: str | None) -> Counter:
+    """How often each whole word occurs, lower-cased, punctuation aside."""
+    return Counter((text or "").encode("utf-8", "replace").translate(_FOLD).split())
 
 
-def marker_stems(counts: pd.DataFrame, toxic: int, total: int) -> list[str]:
-    """Stems whose toxic share is surely over twice the overall one, from columns stem, n, n_toxic."""
-    n, share = counts["n"].to_numpy(float), counts["n_toxic"].to_numpy(float) / np.maximum(counts["n"].to_numpy(float), 1)
-    z = 3.0
-    low = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-    kept = counts[low > min(0.5, 2 * toxic / max(total, 1))]
-    return kept.assign(low=-low[kept.index]).sort_values(["low", "n", "stem"], ascending=[True, False, True])["stem"].head(MAX_STEMS).tolist()
+def _hashes(words) -> np.ndarray:
+    """A 64-bit hash stands for each word; a collision would make two words one."""
+    return np.fromiter((xxhash.xxh64_intdigest(w) >> 1 for w in words), np.int64, len(words))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one range after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _telling(toxic: np.ndarray, harmless: np.ndarray, n_toxic: float, n_harmless: float) -> np.ndarray:
+    """The log-likelihood ratio of words that so many of the toxic and of the harmless texts hold."""
+    total, out = n_toxic + n_harmless, np.zeros(len(toxic))
+    for held, both, n in ((toxic, toxic + harmless, n_toxic), (harmless, toxic + harmless, n_harmless),
+                          (n_toxic - toxic, total - toxic - harmless, n_toxic), (n_harmless - harmless, total - toxic - harmless, n_harmless)):
+        some = (held > 1e-9) & (both > 1e-9)
+        out[some] += held[some] * np.log(held[some] * total / (both[some] * n))
+    return 2 * np.maximum(out, 0)
 
 
 @dataclass
 class ExampleIndex:
-    """Unit TF-IDF vectors of labelled examples as postings by stem and block."""
+    """Unit vectors of labelled examples as postings by word and block."""
 
-    idf: dict[str, tuple[int, float]]
-    starts: np.ndarray  # (stems, blocks + 1): where each block's postings of a stem begin
-    examples: np.ndarray
+    words: np.ndarray  # sorted hashes
     weights: np.ndarray
-    highest: np.ndarray  # (stems, blocks)
+    blocks_from: np.ndarray  # entries of word w: blocks_from[w] to blocks_from[w + 1]
+    block: np.ndarray
+    highest: np.ndarray
+    postings_from: np.ndarray  # postings of entry e: postings_from[e] to postings_from[e + 1]
+    example: np.ndarray
+    value: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    rate: float
-    rate_without: float
 
     @classmethod
-    def build(cls, markers: list[str], found: list[tuple[int, int, dict[str, int]]]) -> ExampleIndex:
-        """``found``: (id, toxic 0 or 1, counts of marker stems) of each labelled example."""
-        found = sorted(found, key=lambda x: (sorted(x[2]), x[0], x[1]))
-        total, ones = len(found), sum(x[1] for x in found)
-        rate = (ones + 0.1) / (total + 1)
-        bare = [x[1] for x in found if not x[2]]
-        indexed = [x for x in found if x[2]]
-        df = Counter(s for x in indexed for s in x[2])
-        idf = {s: (i, math.log((1 + total) / (1 + df[s])) + 1) for i, s in enumerate(markers)}
-        blocks = -(-len(indexed) // BLOCK)
-        postings = [[] for _ in markers]
-        for at, (_, _, counts) in enumerate(indexed):
-            for i, w in unit(counts, idf):
-                postings[i].append((at, w))
-        starts, highest = np.zeros((len(markers), blocks + 1), np.int64), np.zeros((len(markers), blocks))
-        examples, weights, base = [], [], 0
-        for i, rows in enumerate(postings):
-            own = np.array([r[0] for r in rows], np.int64)
-            starts[i] = base + np.searchsorted(own, np.arange(blocks + 1) * BLOCK)
-            np.maximum.at(highest[i], own // BLOCK, [r[1] for r in rows])
-            examples.append(own)
-            weights.append(np.array([r[1] for r in rows]))
-            base += len(rows)
-        joined = lambda parts, kind: np.concatenate(parts) if parts else np.array([], kind)
-        return cls(idf, starts, joined(examples, np.int64), joined(weights, float), highest,
-                   np.array([x[0] for x in indexed], np.int64), np.array([x[1] for x in indexed], float),
-                   rate, (sum(bare) + rate) / (len(bare) + 1))
-
-    def nearest(self, query: list[tuple[int, float]], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine to ``query`` (stem number, weight), and the cosines;
-        ties go to the lower position. Examples that share no stem aren't neighbours."""
-        bounds = sum((w * self.highest[i] for i, w in query), np.zeros(self.highest.shape[1]))
-        at, cosines = np.array([], np.int64), np.array([])
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            here = np.zeros(BLOCK)
-            for i, w in query:
-                a, b = self.starts[i, block], self.starts[i, block + 1]
-                here[self.examples[a:b] - block * BLOCK] += w * self.weights[a:b]
-            hit = np.flatnonzero(here)
-            at, cosines = np.concatenate([at, hit + block * BLOCK]), np.concatenate([cosines, here[hit]])
-            order = np.lexsort((at, -cosines))[:k]
-            at, cosines = at[order], cosines[order]
-        return at, cosines
+    def build(cls, ids: np.ndarray, toxic: np.ndarray, texts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> ExampleIndex:
+        """From each example's id, label, text hash and number of distinct words, and all their words and counts in one array.
+
+        Copies of a text are examples of their own, but count as one when words are weighted.
+        """
+        words, word = np.unique(hashes, return_inverse=True)
+        _, same, copies = np.unique(texts, return_inverse=True, return_counts=True)
+        share, row = 1 / copies[same], np.repeat(np.arange(len(ids)), lengths)
+        held = np.bincount(word, share[row], len(words))
+        held_toxic = np.bincount(word, (share * toxic)[row], len(words))
+        n, n_toxic = share.sum(), (share * toxic).sum()
+        weights = (np.log((1 + n) / (1 + held)) + 1) * (_telling(held_toxic, held - held_toxic, n_toxic, n - n_toxic) ** 1.5 + 1e-9)
+        value = (1 + np.log(counts)) * weights[word]
+        value /= np.sqrt(np.bincount(row, value * value, len(ids)))[row]
+        # Examples with the same heaviest word are neighbours, which keeps the blocks of a telling word few.
+        order = np.lexsort((value, row))
+        heaviest = np.full(len(ids), -1)
+        heaviest[row[order]] = word[order]
+        order = np.lexsort((ids, heaviest))
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        example = place[row]
+        by_word = np.lexsort((example, word))
+        word, example, value = word[by_word], example[by_word], value[by_word]
+        new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (example[1:] // BLOCK != example[:-1] // BLOCK)]) if len(word) else np.array([], np.int64)
+        return cls(words, weights, np.searchsorted(word[new], np.arange(len(words) + 1)), (example[new] // BLOCK).astype(np.int32),
+                   np.maximum.reduceat(value, new) if len(new) else np.array([]), np.r_[new, len(word)].astype(np.int64), example.astype(np.int32), value, ids[order], toxic[order])
+
+    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """(word numbers, weights of a vector of length one, words) for the words that some example holds."""
+        words = sorted(counts)
+        hashes = _hashes(words)
+        at = np.searchsorted(self.words, hashes)
+        known = np.flatnonzero(self.words[np.minimum(at, len(self.words) - 1)] == hashes) if len(self.words) else np.array([], np.int64)
+        weights = (1 + np.log(np.array([counts[words[i]] for i in known], float))) * self.weights[at[known]]
+        return at[known], weights / (math.sqrt(weights @ weights) or 1), [words[i] for i in known]
+
+    def nearest(self, numbers: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples with the highest cosine to a vector of length one, and the cosines; ties go to the
+        lower place. Examples that share no word aren't neighbours."""
+        order = np.argsort(-weights, kind="stable")
+        numbers, weights = numbers[order], weights[order]
+        blocks = -(-len(self.ids) // BLOCK)
+        cosines = np.zeros(blocks * BLOCK)
+        ends = self.postings_from[self.blocks_from[np.stack([numbers[:HEAVIEST], numbers[:HEAVIEST] + 1])]]
+        for weight, a, b in zip(weights, *ends.tolist()):
+            cosines[self.example[a:b]] += weight * self.value[a:b]
+        numbers, weights = numbers[HEAVIEST:], weights[HEAVIEST:]
+        if len(numbers):
+            least = np.partition(cosines, -k)[-k] - 1e-9 if len(cosines) > k else 0
+            so_far = cosines.reshape(blocks, BLOCK).max(axis=1)
+            first = self.blocks_from[numbers]
+            spread = self.blocks_from[numbers + 1] - first
+            entries, weights = _ranges(first, spread), np.repeat(weights, spread)
+            block = self.block[entries]
+            wanted = so_far + np.bincount(block, weights * self.highest[entries], blocks) >= least
+            read = wanted[block]
+            first = self.postings_from[entries[read]]
+            many = self.postings_from[entries[read] + 1] - first
+            postings = _ranges(first, many)
+            cosines += np.bincount(self.example[postings], np.repeat(weights[read], many) * self.value[postings], len(cosines))
+            cosines.reshape(blocks, BLOCK)[~wanted] = 0
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        at = np.flatnonzero((cosines >= least) & (cosines > 0))
+        at = at[np.lexsort((at, -cosines[at]))[:k]]
+        return at, cosines[at]
 
     def score(self, text: str | None) -> tuple[float, list[int], list[str]]:
-        """(score from 0 to 1, ids of the three nearest examples, marker stems of the text)."""
-        counts = Counter(s for s in stems(text) if s in self.idf)
-        if not counts:
-            return self.rate_without, [], []
-        at, cosines = self.nearest(unit(counts, self.idf))
-        votes = 1 / (1.05 - np.minimum(cosines, 1))
-        score = (votes @ self.toxic[at] + self.rate) / (votes.sum() + 1)
-        return float(score), self.ids[at[:3]].tolist(), sorted(counts)
-
-
-def unit(counts: dict[str, int], idf: dict[str, tuple[int, float]]) -> list[tuple[int, float]]:
-    """(stem number, weight) of a TF-IDF vector of length one, with damped counts."""
-    raw = [(idf[s][0], (1 + math.log(n)) * idf[s][1]) for s, n in sorted(counts.items())]
-    norm = math.sqrt(sum(w * w for _, w in raw))
-    return [(i, w / norm) for i, w in raw]
+        """(score from 0 to 1, ids of the three nearest examples, the text's most telling words).
+
+        Where most examples are toxic, their votes are scaled down to those of the harmless ones.
+        """
+        toxic = self.toxic.mean() if len(self.toxic) else 0.0
+        rate, scale = min(toxic, 0.5), min(1.0, (1 - toxic) / toxic) if toxic else 1.0
+        numbers, weights, words = self.vector(word_counts(text))
+        if not len(numbers):
+            return float(rate * 0.98), [], []
+        at, cosines = self.nearest(numbers, weights)
+        votes = np.where(self.toxic[at] > 0, scale, 1.0) / (1.05 - np.minimum(cosines, 1))
+        score = (votes @ self.toxic[at] + rate) / (votes.sum() + 1)
+        telling = np.argsort(-weights, kind="stable")[:EVIDENCE_WORDS]
+        return float(score), self.ids[at[:3]].tolist(), [words[i].decode("utf-8", "replace") for i in telling]
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ExampleIndex:
-    """Index the documents that ``labels`` marks toxic (1) or not (0). Without labels, no text has a marker stem."""
+    """Index the documents that ``labels`` marks toxic (1) or not (0). Rows with a null id or label are left out."""
     ship_package(docs.sparkSession)
-    sample = labels.select(F.col(id).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna()
-    sample = sample.orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE_ROWS)
-
-    @F.pandas_udf("array<string>")
-    def distinct_stems(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(stems(x))) for x in texts])
+    first = lambda df, *more: df.orderBy(F.xxhash64("id"), "id", "toxic", *more).limit(SAMPLE_ROWS)
+    sample = first(labels.select(F.col(id).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna())
+    known = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
 
-    known = materialize(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id"))
-    total, ones = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    texts = known.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    by_stem = texts.select("toxic", F.explode(distinct_stems("text")).alias("stem")).groupBy("stem").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("n_toxic"))
-    counts = by_stem.filter((F.col("n_toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * ones)) & (F.col("n_toxic") * total > F.col("n") * 2 * ones)).toPandas()
-    markers = marker_stems(counts, ones, total)
-    chosen = set(markers)
+    @F.pandas_udf("words array<long>, counts array<int>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        found = [word_counts(x) for x in texts]
+        return pd.DataFrame({"words": [_hashes(c) for c in found], "counts": [np.fromiter(c.values(), np.int32, len(c)) for c in found]})
 
-    @F.pandas_udf("map<string,int>")
-    def marked(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(Counter(s for s in stems(x) if s in chosen)) for x in texts])
+    rows = first(materialize(known.select("id", "toxic", "print", counted.asNondeterministic()("text").alias("c"))), "print").select("id", "toxic", "print", "c.*").toArrow()
+    flat = lambda name, kind: rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(kind)
+    plain = lambda name, kind: rows.column(name).to_numpy().astype(kind)
+    lengths = rows.column("words").combine_chunks().value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return ExampleIndex.build(plain("id", np.int64), plain("toxic", float), plain("print", np.int64), lengths, flat("words", np.int64), flat("counts", float))
 
-    rows = known.select("id", "toxic", marked("text").alias("found")).collect()
-    return ExampleIndex.build(markers, [(r.id, r.toxic, r.found) for r in rows])
 
+def with_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text", to: str = "toxicity") -> DataFrame:
+    """``docs`` with a struct column ``to``: ``score``, ``nearest`` (ids of examples) and ``words`` (the most telling ones).
 
-def with_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text", to: str = "_toxicity") -> DataFrame:
-    """``docs`` with a struct column: ``score``, ``nearest`` (ids of examples) and ``stems`` (what they share)."""
+    Repeated rows get equal scores; a null or empty text gets the labels' overall rate, never above one half.
+    """
     ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf("score double, nearest array<long>, stems array<string>")
+    @F.pandas_udf("score double, nearest array<long>, words array<string>")
     def toxicity(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([index.score(x) for x in texts], columns=["score", "nearest", "stems"])
+        return pd.DataFrame([shared.value.score(x) for x in texts], columns=["score", "nearest", "words"])
 
     return docs.withColumn(to, toxicity.asNondeterministic()(F.col(text)))
 
 
 def civil_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", limit: float = 0.5) -> DataFrame:
-    """The documents that score below ``limit``, with their columns unchanged. Null and empty texts stay."""
-    scored = with_toxicity(docs, fit_examples(docs, labels, id, text), text)
-    return scored.filter(F.col("_toxicity.score") < limit).select(docs.columns)
+    """The documents that score below ``limit``, with their columns unchanged.
+
+    Null and empty texts stay, and so does everything where there are no labels. Repeated rows stay or go together.
+    """
+    to = free_name(docs, "toxicity")
+    return with_toxicity(docs, fit_examples(docs, labels, id, text), text, to).filter(F.col(f"{to}.score") < limit).select(*map(_quoted, docs.columns))
+
+
+def _quoted(name: str):
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def held_out(id: str = "doc_id", folds: int = 5):
@@ -188,6 +223,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").filter(~held_out())
     scored = with_toxicity(docs, fit_examples(docs, labels))
-    score = F.col("_toxicity.score")
+    score = F.col("toxicity.score")
     return scored.select("doc_id", held_out().alias("held_out"), score.alias("score"),
-                         (score >= 0.5).cast("int").alias("predicted"), "_toxicity.nearest", "_toxicity.stems")
+                         (score >= 0.5).cast("int").alias("predicted"), "toxicity.nearest", "toxicity.words")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.llm import quality_rules as quality
 from brewlake.llm import toxicity_neighbours as toxicity
@@ -61,28 +62,53 @@ def test_learned_rules_hold_on_unseen_documents(spark, made):
 
 def test_toxic_documents_are_found_on_unseen_documents(spark, made):
     docs, labels = made
-    rows = docs.unionByName(spark.createDataFrame([(9000, None, 1, 2), (9001, "", 1, 2)], docs.schema))
+    docs = docs.withColumn("toxicity", F.lit("given"))
+    rows = docs.unionByName(spark.createDataFrame([(9000, None, 1, 2, "x"), (9001, "", 1, 2, "x")], docs.schema))
     kept = toxicity.civil_documents(rows, labels)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.filter("toxicity = 'given'").count() == 480
     assert {r.doc_id for r in kept.collect()} == {i for i in range(600) if i % 5 > 0} | {9000, 9001}
     assert toxicity.civil_documents(docs, labels.limit(0)).count() == 600
+    assert toxicity.civil_documents(docs.limit(0), labels).count() == 0
+
+
+def scored(texts, labels, others):
+    """Scores of ``others`` by an index over labelled texts."""
+    found = [toxicity.word_counts(t) for t in texts]
+    index = toxicity.ExampleIndex.build(
+        np.arange(len(texts)), np.array(labels, float), np.array([hash(t) for t in texts]), np.array([len(c) for c in found]),
+        np.concatenate([toxicity._hashes(c) for c in found]), np.concatenate([np.array(list(c.values()), float) for c in found]))
+    return [index.score(t)[0] for t in others]
+
+
+@pytest.mark.parametrize("share", [0.05, 0.5, 0.6])
+def test_any_share_of_toxic_labels(share):
+    """Made-up texts with one of thirty rare insults in the toxic ones."""
+    rng = random.Random(9)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    prose = lambda toxic: " ".join([rng.choice(vocabulary) for _ in range(40)] + [f"dimwit{rng.randrange(30)}"] * toxic)
+    labels = [int(i < share * 1500) for i in range(1500)]
+    held = [i % 2 for i in range(200)]
+    scores = np.array(scored([prose(x) for x in labels], labels, [prose(x) for x in held]))
+    assert np.mean(scores[1::2] >= 0.5) >= (0.9 if share > 0.1 else 0.3) and np.mean(scores[::2] < 0.5) >= 0.9
 
 
 def test_block_maxima_find_the_exact_neighbours():
+    """Against the cosines of all pairs, for texts longer than the words that are read whole."""
     rng = random.Random(5)
-    markers = [f"s{i}" for i in range(12)]
-    found = [(i, i % 2, {s: rng.randrange(1, 4) for s in rng.sample(markers, rng.randrange(4))}) for i in range(700)]
-    index = toxicity.ExampleIndex.build(markers, found)
-    vectors = np.zeros((len(index.ids), len(markers)))
-    by_id = {i: counts for i, _, counts in found}
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(400)], k=rng.randrange(1, 300))) for _ in range(700)]
+    found = [toxicity.word_counts(t) for t in texts]
+    index = toxicity.ExampleIndex.build(
+        np.arange(700), np.arange(700) % 2.0, np.arange(700), np.array([len(c) for c in found]),
+        np.concatenate([toxicity._hashes(c) for c in found]), np.concatenate([np.array(list(c.values()), float) for c in found]))
+    dense = np.zeros((700, len(index.words)))
     for row, i in enumerate(index.ids):
-        for s, w in toxicity.unit(by_id[i], index.idf):
-            vectors[row, s] = w
-    for _ in range(40):
-        query = toxicity.unit({s: rng.randrange(1, 4) for s in rng.sample(markers, 3)}, index.idf)
-        dense = np.zeros(len(markers))
-        for s, w in query:
-            dense[s] = w
-        at, cosines = index.nearest(query, 10)
-        assert np.allclose(cosines, np.sort(vectors @ dense)[::-1][:10])
-        assert np.allclose(vectors[at] @ dense, cosines)
+        numbers, weights, _ = index.vector(found[i])
+        dense[row, numbers] = weights
+    for i in range(0, 700, 7):
+        numbers, weights, _ = index.vector(found[i])
+        query = np.zeros(dense.shape[1])
+        query[numbers] = weights
+        every = dense @ query
+        at, cosines = index.nearest(numbers, weights, 10)
+        assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:10]) and np.allclose(every[at], cosines)
