@@ -23,6 +23,7 @@ import base64
 import functools
 import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -45,17 +46,39 @@ NEARLY_BEST = 0.02
 #: Parts of an ordered corpus over which each configuration is spread, so that no kind of sequence gathers at an end.
 STRETCHES = 16
 
+#: The token that separates documents; its id follows those of the ranks.
+SPECIAL = "<|endoftext|>"
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @functools.lru_cache(maxsize=1)
 def encoder(vocabulary: str):
-    """The byte-pair encoding of a rank file. Strings of special tokens in a text are ordinary text."""
+    """A function from a text to its token ids by the byte-pair encoding of a rank file.
+
+    ``SPECIAL`` is one token wherever it stands in a text. A run of white space that is too long for the split
+    pattern is encoded on its own, with the same result: all of it, but for a last character before a word.
+    """
     import tiktoken
 
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    words, spaces = (tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+                     for name, split in (("words", _SPLIT), ("spaces", r"\s+")))
+
+    def encode(text: str) -> np.ndarray:
+        found = []
+        for n, part in enumerate(text.split(SPECIAL)):
+            at = 0
+            found += [np.array([len(ranks)])] * (n > 0)
+            for run in _LONG_SPACE.finditer(part):
+                end = run.end() - (run.end() < len(part))
+                found += [words(part[at:run.start()]), spaces(part[run.start():end])]
+                at = end
+            found.append(words(part[at:]))
+        return np.concatenate(found)
+
+    return encode
 
 
 def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, tokenizers: str | None = None,
@@ -69,7 +92,7 @@ def pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int =
     def tokenized(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
-            ids = np.append(encoder(vocabulary).encode_to_numpy(text or ""), END_ID).astype("<u4")
+            ids = np.append(encoder(vocabulary)(text or ""), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % size or size, len(ids), size), len(ids)]
             found.append((len(ids), [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
         return pd.DataFrame(found, columns=["tokens", "checksums"])

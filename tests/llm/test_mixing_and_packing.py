@@ -87,9 +87,9 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     texts = ["", None, " ", "a  b", "it's a\n b \n\n c", "one two three ", "été 12,5 <|endoftext|> x", "word " * 900,
-             "x" * 5000, "Le chat, l'homme's 'tis\t tab", " lead", "a 　 b", "many words here " * 3000]
+             "x" * 5000, "Le chat, l'homme's 'tis\t tab", " lead", "a 　 b", "many words here " * 3000,
+             "<|endoftext|>", "a<|endoftext|><|endoftext|> b", " " * 5000 + "x", "a" + "\n" * 3001 + "<|endoftext|>" + "\t " * 900, "b" + " \n" * 2000 + "!", "\x1c" * 1500]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(3, texts[3], 2)], "doc_id long, text string, length int")
     rows = packing.packed(docs).collect()
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
@@ -107,6 +107,11 @@ def test_packing_round_trip(spark):
     assert packing.packed(docs.limit(0)).count() == 0
 
 
+def test_very_long_white_space():
+    encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    assert len(encode(" " * 5_000_000 + "x")) == 5_000_000 and len(encode("\n" * 5_000_000)) == 2_500_000
+
+
 def test_sources_keep_their_shares_along_the_sequences(spark, tmp_path):
     """Made-up documents: those of one source are longer and have higher ids than those of the other."""
     rng = random.Random(6)
