@@ -2,8 +2,8 @@
 
 Every page becomes a tree of block elements whose leaves are runs of text. Within a
 host, pages are ordered by a hash of their content and each is aligned with the next
-different one by simple tree matching, which finds the largest set of node pairs that
-keeps tags, nesting and order. A run that stays the same in most of a host's alignments
+different one by simple tree matching, which finds the node pairs with the most equal runs
+that keep tags, nesting and order. A run that stays the same in most of a host's alignments
 is a constant node and belongs to the template; the varying slots hold the content.
 
 Only hashes of the trees are shuffled for this, and a host with very many pages is
@@ -17,6 +17,8 @@ stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -35,18 +37,21 @@ from brewlake.sources.tables import read_table
 CONSTANT, CONSTANT_IN_ARTICLE = 0.5, 0.9
 #: Alignments that a host needs before anything counts as its template.
 LEAST_ALIGNMENTS = 2
-#: Child lists with more pairs than this are first cut at subtrees that both have; dynamic programming aligns the gaps.
-MATCHED_PAIRS = 4_096
+#: Two pages are near copies if this share of their content's characters is constant.
+NEAR_COPY = 0.9
 
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("head script style noscript template svg math iframe object canvas audio video button select textarea title".split())
+UNREAD = frozenset("head script style noscript template svg iframe object canvas audio video button select textarea title".split())
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark a block as something other than the article.
+#: Words in a class, id or role that mark a block outside an article as something other than content.
 HINTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|respond|cookies?|consent|disclaimer|footer|menu|nav|navigation|navbar"
     r"|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
+#: Whole names that do so inside an article, where a class such as ``related-work`` or ``notice`` names its subject.
+HINTS_IN_ARTICLE = re.compile(
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|menu|nav|navigation|comments?(?:-(?:area|form|list|section))?|respond)(?=$|\s)", re.IGNORECASE)
 
 
 @dataclass
@@ -54,7 +59,7 @@ class Node:
     """A block element, or a run of text where ``tag`` is empty."""
 
     tag: str
-    path: str
+    path: int  # a hash of the tags from the root down
     inside: bool = False  # an article
     other: bool = False  # surely not content
     text: str = ""
@@ -67,7 +72,7 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", children=[])
+        self.root = Node("", 0, children=[])
         self.open, self.words, self.unread, self.runs, self.article = [self.root], [], [], [], False
 
     def _end_run(self) -> None:
@@ -96,9 +101,10 @@ class _Reader(HTMLParser):
                 return
             up, told = self.open[-1], " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             inside = up.inside or tag in ARTICLE
-            other = up.other or tag in ASIDE or tag == "header" and not inside or bool(told and tag not in ("html", "body") and HINTS.search(told))
+            other = up.other or tag in ASIDE or tag == "header" and not inside or bool(
+                told and tag not in ("html", "body") and (HINTS_IN_ARTICLE if up.inside else HINTS).search(told))
             self.article |= tag in ARTICLE and not other
-            node = Node(tag, f"{up.path}/{tag}", inside, other, children=[])
+            node = Node(tag, xxhash.xxh64_intdigest(f"{up.path}/{tag}"), inside, other, children=[])
             up.children.append(node)
             self.open.append(node)
         elif tag == "br":
@@ -133,117 +139,103 @@ def read_page(html: str | None) -> tuple[Node, list[Node], bool]:
     return reader.root, reader.runs, reader.article
 
 
-def outline(root: Node) -> tuple[list[int], list[int]]:
-    """A tree as (depths, marks) in page order: a run's mark is its hash, an element's the hash of its tag."""
-    depths, marks, stack = [], [], [(c, 1) for c in reversed(root.children)]
+def outline(root: Node, article: bool) -> tuple[list[int], list[int], list[int]]:
+    """A tree as (depths, marks, sizes) in page order.
+
+    A run has a negative depth, its hash, and its length if it may be content; an element has 0 for both.
+    """
+    depths, marks, sizes, stack = [], [], [], [(c, 1) for c in reversed(root.children)]
     while stack:
         node, depth = stack.pop()
         depths.append(depth if node.tag else -depth)
-        marks.append(xxhash.xxh64_intdigest(node.tag) - 2**63 if node.tag else node.mark)
+        marks.append(node.mark)
+        sizes.append(len(node.text) if not node.other and (node.inside or not article) else 0)
         stack += [(c, depth + 1) for c in reversed(node.children or [])]
-    return depths, marks
-
-
-def _tree(depths, marks) -> tuple:
-    """(tag mark, children) from an outline; a run is (its mark, None)."""
-    root = (0, [])
-    path = [root]
-    for depth, mark in zip(depths, marks):
-        del path[abs(depth):]
-        node = (mark, [] if depth > 0 else None)
-        path[-1][1].append(node)
-        path.append(node)
-    return root
-
-
-def constants(a: tuple, b: tuple) -> tuple[int, list[int]]:
-    """(matched nodes, marks of runs equal in both) under the best alignment of two trees with equal roots."""
-    left, right = a[1], b[1]
-    low, high = 0, min(len(left), len(right))
-    while low < high and left[low] == right[low]:
-        low += 1
-    end = 0
-    while end < high - low and left[-1 - end] == right[-1 - end]:
-        end += 1
-    same = left[:low] + left[len(left) - end:]
-    size, found = 1, []
-    while same:
-        mark, children = same.pop()
-        size += 1 + (children is None)
-        found += [mark] if children is None else []
-        same += children or []
-    left, right = left[low:len(left) - end], right[low:len(right) - end]
-
-    def pair(x: tuple, y: tuple) -> tuple[int, list[int]]:
-        if x[1] is None and y[1] is None:
-            return (2, [x[0]]) if x[0] == y[0] else (1, [])
-        return constants(x, y) if x[1] is not None and y[1] is not None and x[0] == y[0] else (0, [])
-
-    def align(left: list[tuple], right: list[tuple]) -> None:
-        nonlocal size
-        best = [(0, None)] * (len(right) + 1)
-        for x in left:
-            row = [(0, None)]
-            for j, y in enumerate(right):
-                here = pair(x, y)
-                options = [best[j + 1], row[j]]
-                if here[0]:
-                    options.append((best[j][0] + here[0], (best[j][1], here[1])))
-                row.append(max(options, key=lambda o: o[0]))
-            best = row
-        total, chain = best[-1]
-        size += total
-        while chain:
-            chain, marks = chain
-            found.extend(marks)
-
-    anchors = _common(list(map(_hashed, left)), list(map(_hashed, right))) if len(left) * len(right) > MATCHED_PAIRS else []
-    i = j = 0
-    for x, y in anchors:
-        align(left[i:x], right[j:y])
-        align(left[x:x + 1], right[y:y + 1])
-        i, j = x + 1, y + 1
-    align(left[i:], right[j:])
-    return size, found
-
-
-def _hashed(node: tuple) -> int:
-    """A hash of a whole subtree."""
-    return hash((node[0], None if node[1] is None else tuple(map(_hashed, node[1]))))
-
-
-def _common(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions in ``a`` and ``b`` of a longest common subsequence, found for all of ``b`` at once by bits."""
-    where, every = {}, (1 << len(b)) - 1
-    for j, y in enumerate(b):
-        where[y] = where.get(y, 0) | 1 << j
-    rows = [every]
-    for x in a:
-        hit = rows[-1] & where.get(x, 0)
-        rows.append((rows[-1] + hit | rows[-1] - hit) & every)
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if rows[i] >> j - 1 & 1:
-            j -= 1
-        elif rows[i - 1] >> j - 1 & 1:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
+    return depths, marks, sizes
+
+
+def _runs(depths, marks) -> tuple[list[int], dict[tuple[int, int], int], list[int]]:
+    """(parent of each node, the runs by mark and occurrence, depth of each node); node 0 is the root."""
+    parents, levels, runs, path, seen = [0], [0], {}, [0], Counter()
+    for number, (depth, mark) in enumerate(zip(depths, marks), 1):
+        level = abs(int(depth))
+        del path[level:]
+        parents.append(path[-1])
+        levels.append(level)
+        path.append(number)
+        if depth < 0:
+            runs[int(mark), seen[mark]] = number
+            seen[mark] += 1
+    return parents, runs, levels
+
+
+def _heaviest_chain(pairs: list[tuple]) -> tuple:
+    """The chain of (x, y, weight, found) pairs, rising in x and y, with the highest total: (total, all that was found)."""
+    ends, best = [], []
+    for x, y, weight, found in sorted(pairs, key=lambda p: (p[0], -p[1])):
+        at = bisect_left(ends, y)
+        total, chain = best[at - 1] if at else (0, None)
+        here = (total + weight, (chain, found) if chain else found)
+        if at < len(ends) and ends[at] == y and best[at][0] >= here[0]:
+            continue
+        after = at
+        while after < len(ends) and best[after][0] <= here[0]:
+            after += 1
+        ends[at:after], best[at:after] = [y], [here]
+    return best[-1]
+
+
+def constants(a: tuple, b: tuple) -> list[int]:
+    """The marks of the runs that simple tree matching finds equal in two outlines (depths, marks).
+
+    Of all ways to match nodes that keep nesting and order, it is one with the most equal runs. Where a page
+    repeats a run, its first occurrence can match the other page's first, and so on. Trees are matched from the
+    leaves up: the best chain of matched children makes the match of their parents, so nothing but nodes above
+    equal runs is looked at, however long or deeply nested the pages are.
+    """
+    (up_a, runs_a, levels), (up_b, runs_b, _) = _runs(*a), _runs(*b)
+    waiting = defaultdict(lambda: defaultdict(list))
+    for key in runs_a.keys() & runs_b.keys():
+        x, y = runs_a[key], runs_b[key]
+        waiting[levels[x]][up_a[x], up_b[y]].append((x, y, 1, key[0]))
+    for level in range(max(waiting, default=0), 0, -1):
+        for (x, y), pairs in waiting.pop(level, {}).items():
+            total, found = _heaviest_chain(pairs)
+            if level == 1:
+                return _flat(found)
+            waiting[level - 1][up_a[x], up_b[y]].append((x, y, total, found))
+    return []
+
+
+def _flat(found: object) -> list[int]:
+    """The marks in nested pairs."""
+    out, stack = [], [found]
+    while stack:
+        top = stack.pop()
+        if isinstance(top, tuple):
+            stack += top
         else:
-            i -= 1
-    return pairs[::-1]
+            out.append(top)
+    return out
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Align each page with the next different one of its host; mark 0 counts the alignments."""
+    """Align each page with the next different one of its host; mark 0 counts the alignments.
+
+    Near copies of one page say nothing about the template, so an alignment that finds nearly all of a page's
+    content constant doesn't count.
+    """
     before = None
     for batch in batches:
         hosts, found = [], []
-        for name, depths, marks in zip(batch["host"], batch["depths"], batch["marks"]):
-            now = (name, marks, depths)
+        for name, depths, marks, sizes in zip(batch["host"], batch["depths"], batch["marks"], batch["sizes"]):
+            now = (name, marks, depths, sizes)
             if before and before[0] == name and not np.array_equal(before[1], marks):
-                own = {0, *constants(_tree(before[2], before[1]), _tree(depths, marks))[1]}
-                hosts += [name] * len(own)
-                found += own
+                own = {*constants((before[2], before[1]), (depths, marks))}
+                same = np.isin(marks, np.fromiter(own, np.int64, len(own)))
+                if not sizes.sum() or sizes[same].sum() < NEAR_COPY * max(sizes.sum(), before[3].sum()):
+                    hosts += [name] * (len(own) + 1)
+                    found += [0, *own]
             before = now
         yield pd.DataFrame({"host": hosts, "mark": np.array(found, np.int64)})
 
@@ -252,9 +244,9 @@ def templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     """(host, marks, everywhere): the constant runs of each host, and those constant nearly everywhere."""
     ship_package(pages.sparkSession)
 
-    @F.pandas_udf("depths array<int>, marks array<long>")
+    @F.pandas_udf("depths array<int>, marks array<long>, sizes array<int>")
     def outlines(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([outline(read_page(x)[0]) for x in texts], columns=["depths", "marks"])
+        return pd.DataFrame([outline(root, article) for root, _, article in map(read_page, texts)], columns=["depths", "marks", "sizes"])
 
     trees = pages.select(host(F.col(url)).alias("host"), outlines.asNondeterministic()(F.col(html)).alias("o")).filter("host <> ''")
     trees = materialize(trees.select("host", "o.*").withColumn("order", F.xxhash64("marks")))
@@ -268,9 +260,11 @@ def templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
 
 
 def main_text(html: str | None, constant: set[int] = frozenset(), everywhere: set[int] = frozenset()) -> str:
-    """The content runs of a page, one per line."""
+    """The content runs of a page, one per line. An article that is template throughout is kept whole."""
     _, runs, article = read_page(html)
-    return "\n".join(r.text for r in runs if not r.other and (r.inside or not article) and r.mark not in (everywhere if r.inside else constant))
+    runs = [r for r in runs if not r.other and (r.inside or not article)]
+    own = [r for r in runs if r.mark not in (everywhere if r.inside else constant)]
+    return "\n".join(r.text for r in (own if own or not article else runs))
 
 
 def extracted_pages(pages: DataFrame, url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
