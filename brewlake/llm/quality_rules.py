@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.llm.columns import apart, restored
 from brewlake.session import ship_package
 from brewlake.sources.tables import read_table
 
@@ -198,7 +199,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
 def judged(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``_counts``, ``_base_failed``, ``_rule`` (0: no rule marks it) and ``_kept``.
 
-    Null, empty and blank texts have no words and fail the base checks.
+    Null, empty and blank texts have no words and fail the base checks. Repeated rows are judged alike, and an
+    empty table stays empty. Input columns with these names are replaced.
     """
     rules = fit_rules(docs, labels, id, text)
     scored = with_counts(docs, text).withColumns({"_base_failed": base_failed(), "_rule": rule_number(rules)})
@@ -207,7 +209,8 @@ def judged(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
 
 def good_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that pass the base checks and that no learned rule marks, with their columns unchanged."""
-    return judged(docs, labels, id, text).filter("_kept").select(docs.columns)
+    known = labels.select(F.col(id).alias("id"), "quality")
+    return restored(judged(apart(docs, id=id, text=text), known, "id").filter("_kept"), docs)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.llm.columns import apart, restored
 from brewlake.operators.components import connected_components
 from brewlake.session import materialize, ship_package
 from brewlake.sources.tables import read_table
@@ -67,7 +68,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = S
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(x, shingle_words) for x in texts], dtype="int64")
 
-    return docs.withColumn(to, simhash(F.col(text)))
+    return docs.withColumn(to, simhash.asNondeterministic()(F.col(text)))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -168,15 +169,15 @@ def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     Null ids come after all others. Of rows that share the id and the fingerprint, any one stays.
     """
-    marked = with_fingerprint(docs, text, shingle_words, "_fp")
-    seen = materialize(marked.select(F.col(id).alias("id"), F.col("_fp").alias("fp")))
+    marked = with_fingerprint(apart(docs, id=id, text=text), "text", shingle_words, "fp").drop("text")
+    seen = materialize(marked.select("id", "fp"))
     prints, linked = _linked_prints(seen, max_bits)
     rank = F.struct(F.col("first").isNull().alias("unnamed"), "first", "fp")
     kept = linked.groupBy("component").agg(F.min(rank).alias("kept")).select("kept.fp", "kept.first")
     alone = prints.join(linked, "fp", "left_anti").select("fp", "first")
-    kept = materialize(alone.unionByName(kept).select(F.col("fp").alias("_kept_fp"), F.col("first").alias("_kept_id")))
-    rows = marked.join(kept, (F.col("_fp") == F.col("_kept_fp")) & F.col(id).eqNullSafe(F.col("_kept_id")), "left_semi")
-    return rows.dropDuplicates(["_fp"]).select(docs.columns)
+    kept = materialize(alone.unionByName(kept).select(F.col("fp").alias("kept_fp"), F.col("first").alias("kept_id")))
+    rows = marked.join(kept, (F.col("fp") == F.col("kept_fp")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return restored(rows.dropDuplicates(["fp"]), docs)
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brewlake.llm.columns import apart, restored
 from brewlake.session import materialize
 from brewlake.sources.tables import read_table
 
@@ -105,7 +106,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "d
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` in mixed order, with their columns unchanged: each part file holds the sources in their weights."""
-    return mixed(docs, weights).orderBy("_slot", "_offset", "doc_id").select(docs.columns)
+    placed = mixed(apart(docs, doc_id="doc_id", text="text", source="source"), weights)
+    return restored(placed.orderBy("_slot", "_offset", "doc_id"), docs)
 
 
 def document_mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.columns import free_name
+from brewlake.llm.columns import apart, restored
 from brewlake.session import materialize, ship_package
 from brewlake.sources.tables import read_table
 
@@ -205,12 +205,8 @@ def civil_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text
 
     Null and empty texts stay, and so does everything where there are no labels. Repeated rows stay or go together.
     """
-    to = free_name(docs, "toxicity")
-    return with_toxicity(docs, fit_examples(docs, labels, id, text), text, to).filter(F.col(f"{to}.score") < limit).select(*map(_quoted, docs.columns))
-
-
-def _quoted(name: str):
-    return F.col("`" + name.replace("`", "``") + "`")
+    scored = with_toxicity(apart(docs, text=text), fit_examples(docs, labels, id, text))
+    return restored(scored.filter(F.col("toxicity.score") < limit), docs)
 
 
 def held_out(id: str = "doc_id", folds: int = 5):

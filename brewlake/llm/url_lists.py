@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlake.session import materialize
+
 REMOVE = "remove"
 
 
@@ -59,7 +61,7 @@ def judged_captures(captures: DataFrame, entries: DataFrame, url: str = "url", f
     places = captures.select(F.lower(url).alias("url"), at.alias("at")).dropna().withColumn("url", F.regexp_replace("url", r"[?#].*$", ""))
     places = places.distinct()
     listed = places.withColumn("pattern", F.explode(patterns(F.col("url"))))
-    valid = listed.join(validity(entries), "pattern").filter(
+    valid = listed.join(materialize(validity(entries)), "pattern").filter(
         (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))))
     rank = F.struct(F.instr("pattern", "/") > 0, F.length("pattern"), "pattern")
     decided = valid.groupBy("url", "at").agg(F.max_by(F.struct("action", "pattern"), rank).alias("entry"))

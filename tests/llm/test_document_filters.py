@@ -53,11 +53,11 @@ def made(spark):
 def test_learned_rules_hold_on_unseen_documents(spark, made):
     docs, labels = made
     rows = docs.unionByName(spark.createDataFrame([(9000, None, 1, 2), (9001, "", 1, 2)], docs.schema))
-    kept = {r.doc_id for r in quality.good_documents(rows.drop("_kept"), labels).collect()}
+    kept = {r.doc_id for r in quality.good_documents(rows, labels).collect()}
     assert kept == {i for i in range(600) if i % 4 > 0}
     assert quality.learn_rules(pd.DataFrame(columns=quality.COUNTS), np.array([])) == []
-    assert quality.good_documents(docs.drop("_kept"), labels.limit(0)).count() == 600
-    assert quality.good_documents(docs.drop("_kept").limit(0), labels).count() == 0
+    assert quality.good_documents(docs, labels.limit(0)).count() == 600
+    assert quality.good_documents(docs.limit(0), labels).count() == 0
 
 
 def test_toxic_documents_are_found_on_unseen_documents(spark, made):
