@@ -23,8 +23,12 @@ from brewlake.session import materialize
 
 
 def _toward_minimum(edges: DataFrame) -> DataFrame:
-    """For edges (u, v), the smallest v of each u joined back as ``m``."""
-    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+    """For edges (u, v), the smallest v of each u joined back as ``m``.
+
+    The minima are stored first: a join with an aggregate that still has to run can't be split where one ``u`` has
+    very many edges.
+    """
+    return edges.join(materialize(edges.groupBy("u").agg(F.min("v").alias("m"))), "u")
 
 
 def _contract(edges: DataFrame) -> DataFrame:

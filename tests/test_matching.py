@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from brewlake import reference_sql
+from brewlake.operators import components
 from brewlake.operators.components import connected_components
 from brewlake.plans import matching
 from tests.compare import assert_same, duck
@@ -127,3 +128,21 @@ def test_approx_top_locations_bounds(spark, sf001):
             assert k not in got
         if k in got:
             assert abs(got[k] - c) <= 0.005 * n
+
+
+def test_links_of_a_hub_are_split_over_tasks(spark):
+    """With thresholds made low for the test, the join that hands a very common node its minimum is split."""
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000", "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    try:
+        edges = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN id + 10 ELSE 7 END AS u", "id AS v").repartition(8)
+        joined = components._toward_minimum(edges)
+        assert joined.count() == 60_000
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in low:
+            spark.conf.unset(name)
