@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,10 @@ from brewlake.sources.tables import read_table
 SAMPLE_ROWS = 8_000
 NEIGHBOURS = 15
 BLOCK = 64
+#: Words that more than this share of the examples hold have a full row of weights instead of postings.
+COMMON = 0.1
+#: Texts whose cosines over these words are worked out together.
+TEXTS_AT_ONCE = 64
 #: Words of a text whose postings are read whole, to learn what the blocks must beat for the other words.
 HEAVIEST = 64
 EVIDENCE_WORDS = 5
@@ -78,6 +84,8 @@ class ExampleIndex:
     postings_from: np.ndarray  # postings of entry e: postings_from[e] to postings_from[e + 1]
     example: np.ndarray
     value: np.ndarray
+    row: np.ndarray  # of a word that very many examples hold: the row of ``rows`` with its weight in each, else -1
+    rows: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
 
@@ -106,9 +114,17 @@ class ExampleIndex:
         example = place[row]
         by_word = np.lexsort((example, word))
         word, example, value = word[by_word], example[by_word], value[by_word]
+        common = np.flatnonzero(np.bincount(word, minlength=len(words)) > COMMON * len(ids))
+        row = np.full(len(words), -1)
+        row[common] = np.arange(len(common))
+        rows = np.zeros((len(common), -(-len(ids) // BLOCK) * BLOCK))
+        full = row[word] >= 0
+        rows[row[word[full]], example[full]] = value[full]
+        word, example, value = word[~full], example[~full], value[~full]
         new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (example[1:] // BLOCK != example[:-1] // BLOCK)]) if len(word) else np.array([], np.int64)
         return cls(words, weights, np.searchsorted(word[new], np.arange(len(words) + 1)), (example[new] // BLOCK).astype(np.int32),
-                   np.maximum.reduceat(value, new) if len(new) else np.array([]), np.r_[new, len(word)].astype(np.int64), example.astype(np.int32), value, ids[order], toxic[order])
+                   np.maximum.reduceat(value, new) if len(new) else np.array([]), np.r_[new, len(word)].astype(np.int64), example.astype(np.int32), value,
+                   row, rows, ids[order], toxic[order])
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """(word numbers, weights of a vector of length one, words) for the words that some example holds."""
@@ -119,13 +135,20 @@ class ExampleIndex:
         weights = (1 + np.log(np.array([counts[words[i]] for i in known], float))) * self.weights[at[known]]
         return at[known], weights / (math.sqrt(weights @ weights) or 1), [words[i] for i in known]
 
-    def nearest(self, numbers: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def by_common_words(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the words with full rows add to the cosines of each (word numbers, weights) vector with all examples."""
+        queries = np.zeros((len(vectors), len(self.rows)))
+        for query, (numbers, weights) in zip(queries, vectors):
+            row = self.row[numbers]
+            query[row[row >= 0]] = weights[row >= 0]
+        return queries @ self.rows
+
+    def nearest(self, numbers: np.ndarray, weights: np.ndarray, cosines: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine to a vector of length one, and the cosines; ties go to the
-        lower place. Examples that share no word aren't neighbours."""
-        order = np.argsort(-weights, kind="stable")
-        numbers, weights = numbers[order], weights[order]
-        blocks = -(-len(self.ids) // BLOCK)
-        cosines = np.zeros(blocks * BLOCK)
+        lower place. Examples that share no word aren't neighbours. ``cosines`` holds what the common words add."""
+        rare = np.flatnonzero(self.row[numbers] < 0)
+        order = rare[np.argsort(-weights[rare], kind="stable")]
+        numbers, weights, blocks = numbers[order], weights[order], -(-len(self.ids) // BLOCK)
         ends = self.postings_from[self.blocks_from[np.stack([numbers[:HEAVIEST], numbers[:HEAVIEST] + 1])]]
         for weight, a, b in zip(weights, *ends.tolist()):
             cosines[self.example[a:b]] += weight * self.value[a:b]
@@ -149,17 +172,23 @@ class ExampleIndex:
         at = at[np.lexsort((at, -cosines[at]))[:k]]
         return at, cosines[at]
 
-    def score(self, text: str | None) -> tuple[float, list[int], list[str]]:
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int], list[str]]]:
+        """The :meth:`score` of each text."""
+        for some in batched(texts, TEXTS_AT_ONCE):
+            vectors = [self.vector(word_counts(text)) for text in some]
+            common = self.by_common_words([vector[:2] for vector in vectors])
+            yield from (self.score(*vector, cosines) for vector, cosines in zip(vectors, common))
+
+    def score(self, numbers: np.ndarray, weights: np.ndarray, words: list[bytes], cosines: np.ndarray) -> tuple[float, list[int], list[str]]:
         """(score from 0 to 1, ids of the three nearest examples, the text's most telling words).
 
         Where most examples are toxic, their votes are scaled down to those of the harmless ones.
         """
         toxic = self.toxic.mean() if len(self.toxic) else 0.0
         rate, scale = min(toxic, 0.5), min(1.0, (1 - toxic) / toxic) if toxic else 1.0
-        numbers, weights, words = self.vector(word_counts(text))
         if not len(numbers):
             return float(rate * 0.98), [], []
-        at, cosines = self.nearest(numbers, weights)
+        at, cosines = self.nearest(numbers, weights, cosines)
         votes = np.where(self.toxic[at] > 0, scale, 1.0) / (1.05 - np.minimum(cosines, 1))
         score = (votes @ self.toxic[at] + rate) / (votes.sum() + 1)
         telling = np.argsort(-weights, kind="stable")[:EVIDENCE_WORDS]
@@ -195,7 +224,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text", to:
 
     @F.pandas_udf("score double, nearest array<long>, words array<string>")
     def toxicity(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(x) for x in texts], columns=["score", "nearest", "words"])
+        return pd.DataFrame(list(shared.value.scores(texts)), columns=["score", "nearest", "words"])
 
     return docs.withColumn(to, toxicity.asNondeterministic()(F.col(text)))
 

@@ -77,7 +77,7 @@ def scored(texts, labels, others):
     index = toxicity.ExampleIndex.build(
         np.arange(len(texts)), np.array(labels, float), np.array([hash(t) for t in texts]), np.array([len(c) for c in found]),
         np.concatenate([toxicity._hashes(c) for c in found]), np.concatenate([np.array(list(c.values()), float) for c in found]))
-    return [index.score(t)[0] for t in others]
+    return [found[0] for found in index.scores(others)]
 
 
 @pytest.mark.parametrize("share", [0.05, 0.5, 0.6])
@@ -110,5 +110,5 @@ def test_block_maxima_find_the_exact_neighbours():
         query = np.zeros(dense.shape[1])
         query[numbers] = weights
         every = dense @ query
-        at, cosines = index.nearest(numbers, weights, 10)
+        at, cosines = index.nearest(numbers, weights, index.by_common_words([(numbers, weights)])[0], 10)
         assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:10]) and np.allclose(every[at], cosines)
