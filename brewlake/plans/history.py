@@ -321,3 +321,31 @@ def retention_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _running(_running(out, "_rows", "bronze_rows"), "_new", "silver_rows")
     return out.select("ingest_date", "bronze_rows", "silver_rows",
                       (F.col("silver_rows").cast("double") * 100.0 / F.col("bronze_rows").cast("double")).alias("retention_pct"))
+
+
+def gold_changes(feed: DataFrame) -> DataFrame:
+    """Per landing day and gold group that any id entered or left: the counts around the day, and why they differ.
+
+    An id's silver row changes only on days that land a valid row of it, so each such row is compared with
+    the id's previous one. Counts before a day sum the changes of earlier days, one row per group and day.
+    """
+    w = Window.partitionBy("id").orderBy("ingest_date")
+    group, was = F.struct(*GOLD_DIMENSIONS), F.col("_was")
+    steps = day_snapshots(feed).select("ingest_date", group.alias("_is"), F.lag(group).over(w).alias("_was"))
+    new, place = was.isNull(), ["state", "country"]
+    retyped = reduce(lambda x, y: x & y, [F.col("_is")[c].eqNullSafe(was[c]) for c in place])
+    entered = F.when(new, "n_new").when(retyped, "retyped_in").otherwise("moved_in")
+    left = F.when(retyped, "retyped_out").otherwise("moved_out")
+    ends = F.array(F.struct(F.col("_is").alias("group"), entered.alias("why")), F.struct(was.alias("group"), F.when(~new, left).alias("why")))
+    moves = steps.filter(new | ~F.col("_is").eqNullSafe(was)).select("ingest_date", F.inline(ends)).filter("why is not null")
+    reasons = ["n_new", "retyped_in", "retyped_out", "moved_in", "moved_out"]
+    per_day = moves.groupBy("ingest_date", *[F.col("group")[c].alias(c) for c in GOLD_DIMENSIONS]).agg(
+        *[F.count_if(F.col("why") == r).alias(r) for r in reasons])
+    net = F.col("n_new") + F.col("retyped_in") - F.col("retyped_out") + F.col("moved_in") - F.col("moved_out")
+    so_far = F.sum(net).over(Window.partitionBy(*GOLD_DIMENSIONS).orderBy("ingest_date"))
+    return per_day.select("ingest_date", *GOLD_DIMENSIONS, (so_far - net).alias("count_before"), so_far.alias("count_after"), *reasons)
+
+
+def gold_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why gold counts changed from one landing day to the next: new breweries, changes of type, or moves."""
+    return gold_changes(tables.feed(spark, data_dir))

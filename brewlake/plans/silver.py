@@ -13,12 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.functions.text import is_present
+from brewlake.functions.text import is_present, nfkc_fold
 from brewlake.operators.aggregate import count_by, preview
 from brewlake.operators.clean import filter_audit, quarantine, require_fields
 from brewlake.operators.dedup import dedup_audit, exact_copies, latest_per_key
 from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN, REQUIRED_FIELDS
-from brewlake.session import new_work_dir
+from brewlake.session import materialize, new_work_dir
 from brewlake.sources import layers, tables
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,32 @@ def feed_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_back(spark, path, gold)
 
 
+def conformed_gold(gold: DataFrame) -> DataFrame:
+    """Gold groups whose type, state and country differ only in case or spacing, united into one.
+
+    ``count`` sums the silver rows and ``n_merged`` counts the united groups. Each value shows its most frequent
+    stored spelling, ties to the smallest in byte order: types and countries over all of silver, states within
+    their country. A null type stays a group of its own. Texts are compared as :func:`~brewlake.functions.text.nfkc_fold`
+    writes them, once per gold group rather than per brewery.
+    """
+    forms = {"brewery_type": "_type", "state": "_state", "country": "_country"}
+    g = materialize(gold.select("*", *[nfkc_fold(c).alias(form) for c, form in forms.items()]))
+    out = g.groupBy(*forms.values()).agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("n_merged"))
+    for column, same in (("brewery_type", ["_type"]), ("state", ["_state", "_country"]), ("country", ["_country"])):
+        spellings = g.groupBy(*same, column).agg(F.sum("count").alias("_n"))
+        usual = spellings.groupBy(*same).agg(F.min(F.struct(-F.col("_n"), column))[column].alias(column))
+        out = out.join(usual, same, "left")
+    return out.select(*forms, "count", "n_merged")
+
+
+def conformed_gold_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Gold counts with spellings united, replacing the table at ``path`` (default: a new one); silver stays as stored."""
+    gold = conformed_gold(gold_from_silver(feed_silver_frame(spark, data_dir)))
+    path = path or new_work_dir(spark, "conformed-gold")
+    layers.publish(gold, path)
+    return layers.read_back(spark, path, gold)
+
+
 def filter_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after the required-field filter, with failures per field."""
     return filter_audit(tables.feed(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     (history.gold_by_snapshot_trend, "gold_by_snapshot_trend"),
     (history.validation_history, "validation_history"),
     (history.retention_by_snapshot, "retention_by_snapshot"),
+    (history.gold_change_drivers, "gold_change_drivers"),
 ]
 
 
