@@ -20,18 +20,23 @@ def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def exact_copies(df: DataFrame) -> DataFrame:
-    """Each distinct full row occurring more than once, with its number of copies (nulls equal)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+def exact_copies(df: DataFrame, identity=None) -> DataFrame:
+    """Each distinct row occurring more than once, with its number of copies (nulls equal).
+
+    ``identity`` names columns in which only copies of a row agree; just these are then read, shuffled and
+    returned. Without it full rows are compared.
+    """
+    return df.groupBy(*(identity or df.columns)).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
-def dedup_audit(df: DataFrame, key: str = "id") -> DataFrame:
+def dedup_audit(df: DataFrame, key: str = "id", identity=None) -> DataFrame:
     """One row: rows before and after keeping one per ``key``, removed, exact copies, largest group.
 
-    Distinct full rows are counted first (combined map-side), then folded per
-    key, so no step holds all rows of one key.
+    Distinct rows are counted first (combined map-side), then folded per
+    key, so no step holds all rows of one key. ``identity`` names columns in
+    which only copies of a row agree; without it full rows are compared.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(*dict.fromkeys([key, *(identity or df.columns)])).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     agg = per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_before"),

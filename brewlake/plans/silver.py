@@ -17,7 +17,7 @@ from brewlake.functions.text import is_present, nfkc_fold
 from brewlake.operators.aggregate import count_by, preview
 from brewlake.operators.clean import filter_audit, quarantine, require_fields
 from brewlake.operators.dedup import dedup_audit, exact_copies, latest_per_key
-from brewlake.schema import FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN, REQUIRED_FIELDS
+from brewlake.schema import FEED_IDENTITY, FEED_ORDER, GOLD_DIMENSIONS, PARTITION_COLUMN, REQUIRED_FIELDS
 from brewlake.session import materialize, new_work_dir
 from brewlake.sources import layers, tables
 
@@ -118,7 +118,7 @@ def rejection_reasons_by_day(spark: SparkSession, data_dir: str, required=REQUIR
 
 def dedup_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows before and after one-per-id, exact copies and the largest id group."""
-    return dedup_audit(require_fields(tables.feed(spark, data_dir)), "id")
+    return dedup_audit(require_fields(tables.feed(spark, data_dir)), "id", FEED_IDENTITY)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -154,5 +154,4 @@ def silver_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated bronze rows and how many copies of each were landed."""
-    feed = tables.feed(spark, data_dir)
-    return exact_copies(feed).select("batch_id", "page", "pos", "id", "copies")
+    return exact_copies(tables.feed(spark, data_dir), [*FEED_IDENTITY, "id"])

@@ -20,6 +20,9 @@ FEED_COLUMNS = RECORD_FIELDS + FEED_LANDING_COLUMNS
 # Latest-wins order for the bronze record table, most significant first.
 FEED_ORDER = ["ingest_date", "updated_at", "landed_at", "batch_id", "page", "pos"]
 
+# The place of a row in its landing: rows that agree in it are copies of one row.
+FEED_IDENTITY = ["batch_id", "page", "pos"]
+
 # Attributes whose change starts a new version of a brewery.
 TRACKED_FIELDS = [
     "name", "brewery_type", "address_1", "city", "state", "country",
