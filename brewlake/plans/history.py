@@ -76,46 +76,47 @@ def _same_tracked(a, b):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in TRACKED_FIELDS])
 
 
-def version_history(feed: DataFrame) -> DataFrame:
+def version_history(feed: DataFrame, with_previous: bool = False) -> DataFrame:
     """One row per version of each id: a new version starts wherever the tracked
     attributes differ from the previous valid row (null equals null).
 
-    No window spans all rows of an id. Rows are compared within (id, landing
-    day); each day's first row is compared with the previous day's last row
-    through a one-row-per-day summary; version numbers add the starts of
-    earlier days to the rank within the day. A very frequent id is thus
-    spread over its landing days, and only per-day summaries are ordered
-    per id.
+    ``with_previous`` adds a struct ``previous`` with the tracked attributes of
+    the version before, null for an id's first.
+
+    All rows are shuffled once, by id and landing month. Most days land a
+    brewery unchanged, so only the rows that differ from the one before them in
+    their month, and each month's first, go on. Months are then compared through
+    one summary row each, which also numbers the versions. No window spans all
+    rows of an id: a very frequent one is spread over its months.
     """
-    inner = [c for c in FEED_ORDER if c != "ingest_date"]
-    # Exact copies are collapsed first (combined map-side): they cannot start a version.
-    rows = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER).distinct()
+    rows = require_fields(feed).select("id", *TRACKED_FIELDS, *FEED_ORDER, F.substring("ingest_date", 1, 6).alias("_month"))
     attrs = F.struct(*TRACKED_FIELDS)
-    wd = Window.partitionBy("id", "ingest_date").orderBy(*inner)
-    whole_day = wd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x = rows.select("id", "ingest_date", *TRACKED_FIELDS, attrs.alias("_a"),
-                    F.lag(attrs).over(wd).alias("_p"), F.row_number().over(wd).alias("_r"),
-                    F.last(attrs).over(whole_day).alias("_day_last"))
-    x = x.withColumn("_in_day", (F.col("_r") > 1) & ~_same_tracked(F.col("_a"), F.col("_p")))
-    # Only each day's first row and the in-day changes can start a version.
-    cand = materialize(x.filter((F.col("_r") == 1) | F.col("_in_day")).drop("_p"))
-    days = cand.groupBy("id", "ingest_date").agg(
-        F.count_if("_in_day").alias("_n_in_day"),
-        F.min_by("_a", "_r").alias("_first"), F.min_by("_day_last", "_r").alias("_last"))
-    w = Window.partitionBy("id").orderBy("ingest_date")
-    days = days.withColumn("_prev_last", F.lag("_last").over(w))
-    days = days.withColumn("_boundary", F.col("_prev_last").isNull() | ~_same_tracked(F.col("_first"), F.col("_prev_last")))
-    days = days.withColumn("_starts", F.col("_n_in_day") + F.col("_boundary").cast("int"))
-    days = days.withColumn("_before", F.coalesce(F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    later = Window.partitionBy("id").orderBy(F.col("ingest_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_next_day", F.min(F.when(F.col("_starts") > 0, F.col("ingest_date"))).over(later))
-    days = days.select("id", "ingest_date", "_boundary", "_before", "_next_day")
-    starts = cand.join(days, ["id", "ingest_date"]).filter(F.col("_in_day") | ((F.col("_r") == 1) & F.col("_boundary")))
-    ws = Window.partitionBy("id", "ingest_date").orderBy("_r")
+    w = Window.partitionBy("id", "_month").orderBy(*FEED_ORDER)
+    whole_month = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Field by field: Spark would build a struct given to lag() before the shuffle and ship the attributes twice.
+    was = F.struct(*[F.lag(c).over(w).alias(c) for c in TRACKED_FIELDS])
+    changes = rows.withColumn("_was", F.when(F.row_number().over(w) > 1, was))
+    changes = changes.filter(F.col("_was").isNull() | ~_same_tracked(attrs, F.col("_was")))
+    first = F.col("_r") == 1
+    changes = changes.select(
+        "id", "_month", "ingest_date", *TRACKED_FIELDS, "_was", F.row_number().over(w).alias("_r"),
+        F.lead("ingest_date").over(w).alias("_next_day"), F.count(F.lit(1)).over(whole_month).alias("_n"),
+        F.last(attrs).over(whole_month).alias("_last"))
+    changes = materialize(changes.withColumn("_last", F.when(first, F.col("_last"))))
+    by_month = Window.partitionBy("id").orderBy("_month")
+    months = changes.filter(first).withColumn("_before", F.lag("_last").over(by_month))
+    months = months.withColumn("_differs", F.col("_before").isNull() | ~_same_tracked(attrs, F.col("_before")))
+    months = months.withColumn("_starts", F.col("_n") - F.when(F.col("_differs"), 0).otherwise(1))
+    months = months.withColumn("_earlier", F.coalesce(F.sum("_starts").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    later = Window.partitionBy("id").orderBy(F.col("_month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_start = F.when(F.col("_differs"), F.col("ingest_date")).otherwise(F.col("_next_day"))
+    months = months.withColumn("_next_month_day", F.min(first_start).over(later)).filter(F.col("_starts") > 0)
+    months = months.select("id", "_month", "_before", "_differs", "_earlier", "_next_month_day")
+    starts = changes.join(months, ["id", "_month"]).filter(~first | F.col("_differs"))
     out = starts.select(
-        "id", (F.col("_before") + F.row_number().over(ws)).cast("int").alias("version"), *TRACKED_FIELDS,
-        F.col("ingest_date").alias("valid_from"),
-        F.coalesce(F.lead("ingest_date").over(ws), F.col("_next_day")).alias("valid_to"))
+        "id", (F.col("_earlier") + F.col("_r") - F.when(F.col("_differs"), 0).otherwise(1)).cast("int").alias("version"),
+        *TRACKED_FIELDS, F.col("ingest_date").alias("valid_from"), F.coalesce("_next_day", "_next_month_day").alias("valid_to"),
+        *([F.coalesce("_was", "_before").alias("previous")] if with_previous else []))
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -124,25 +125,24 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(tables.feed(spark, data_dir))
 
 
-def _version_pairs(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id").orderBy("version")
-    return versions.select("id", *TRACKED_FIELDS, *[F.lag(c).over(w).alias("_prev_" + c) for c in TRACKED_FIELDS],
-                           F.lag("version").over(w).alias("_prev_version")).filter(F.col("_prev_version").isNotNull())
+def _version_pairs(feed: DataFrame) -> DataFrame:
+    """Each version that has one before it, with that one's attributes in ``previous``."""
+    return version_history(feed, with_previous=True).filter(F.col("previous").isNotNull())
 
 
 def type_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How breweries move between types from one version to the next."""
-    pairs = _version_pairs(version_history(tables.feed(spark, data_dir)))
-    moved = pairs.filter(~F.col("brewery_type").eqNullSafe(F.col("_prev_brewery_type")))
-    return moved.groupBy(F.col("_prev_brewery_type").alias("from_type"), F.col("brewery_type").alias("to_type")).agg(
+    pairs = _version_pairs(tables.feed(spark, data_dir))
+    moved = pairs.filter(~F.col("brewery_type").eqNullSafe(F.col("previous.brewery_type")))
+    return moved.groupBy(F.col("previous.brewery_type").alias("from_type"), F.col("brewery_type").alias("to_type")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("breweries"))
 
 
 def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked field: changes between consecutive versions, breweries affected, changes to null."""
-    pairs = _version_pairs(version_history(tables.feed(spark, data_dir)))
+    pairs = _version_pairs(tables.feed(spark, data_dir))
     per_field = [
-        F.struct(F.lit(c).alias("field"), (~F.col(c).eqNullSafe(F.col("_prev_" + c))).alias("changed"),
+        F.struct(F.lit(c).alias("field"), (~F.col(c).eqNullSafe(F.col("previous")[c])).alias("changed"),
                  F.col(c).isNull().alias("is_null"))
         for c in TRACKED_FIELDS
     ]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brewlake import reference_sql
 from brewlake.plans import history, silver
 from tests.compare import assert_same, duck
+from tests.shuffled import shuffled_rows
 
 CASES = [
     (history.silver_as_of_date, "silver_as_of_median_day"),
@@ -62,3 +63,49 @@ def test_versions_within_and_across_days(spark):
            for r in history.version_history(spark.createDataFrame(rows, schema)).orderBy("version").collect()]
     assert got == [(1, "A", "20240101", "20240101", False), (2, "B", "20240101", "20240101", False),
                    (3, "A", "20240101", "20240103", False), (4, "C", "20240103", None, True)]
+
+
+def landed_daily(spark, folder, ids=100, days=60):
+    """Made-up landings: each brewery on each day, one in ten renamed on the fortieth. Returns the number of rows."""
+    n, day = F.col("id") % ids, F.floor(F.col("id") / ids).cast("int")
+    at = F.timestamp_seconds(F.col("id") + 1_700_000_000)
+    rows = spark.range(ids * days).select(
+        F.format_string("b%d", n).alias("id"), F.when((n % 10 == 0) & (day >= 39), "New").otherwise("Old").alias("name"),
+        *[F.lit("x").alias(c) for c in history.TRACKED_FIELDS if c != "name"], at.alias("updated_at"),
+        F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), day), "yyyyMMdd").alias("ingest_date"),
+        day.cast("bigint").alias("batch_id"), F.lit(1).alias("page"), n.cast("int").alias("pos"), at.alias("landed_at"))
+    rows.write.parquet(f"{folder}/brewery_feed.parquet")
+    return ids * days
+
+
+@pytest.mark.parametrize("fn,most", [(history.field_change_counts, 1.5)], ids=lambda x: getattr(x, "__name__", ""))
+def test_unchanged_rows_are_not_shuffled_again(spark, tmp_path, fn, most):
+    rows = landed_daily(spark, tmp_path)
+    assert rows <= shuffled_rows(fn, str(tmp_path), str(tmp_path / "work")) <= most * rows
+
+
+def test_versions_of_random_histories(spark):
+    from datetime import datetime
+    from random import Random
+
+    # Made-up histories over four months: several rows a day, returning values, nulls and months without a landing.
+    rng, rows, want = Random(7), [], []
+    for i in range(40):
+        days = sorted(rng.choices([f"2024{m:02d}{d:02d}" for m in (1, 2, 4, 5) for d in (1, 9, 28)], k=rng.randint(1, 14)))
+        versions, last = [], None
+        for pos, day in enumerate(days):
+            now = (rng.choice("AB"), rng.choice([None, "1", "1", "1"]))
+            if now != last:
+                versions.append((now, day, last))
+            last = now
+            rows.append((f"b{i}", now[0], now[1], day, pos))
+        ends = [v[1] for v in versions[1:]] + [None]
+        want += [(f"b{i}", k, *now, day, end, end is None, before)
+                 for k, ((now, day, before), end) in enumerate(zip(versions, ends, strict=True), 1)]
+    at, rest = F.lit(datetime(2024, 1, 1)), [c for c in history.TRACKED_FIELDS if c not in ("name", "phone")]
+    feed = spark.createDataFrame(rows, "id string, name string, phone string, ingest_date string, pos int").select(
+        "*", *[F.lit("x").alias(c) for c in rest], at.alias("updated_at"), at.alias("landed_at"),
+        F.lit(1).alias("batch_id"), F.lit(1).alias("page"))
+    got = [(r.id, r.version, r.name, r.phone, r.valid_from, r.valid_to, r.is_current, r.previous and (r.previous.name, r.previous.phone))
+           for r in history.version_history(feed, with_previous=True).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
