@@ -79,7 +79,7 @@ def landed_daily(spark, folder, ids=100, days=60):
 
 
 @pytest.mark.parametrize("fn,most", [
-    (history.field_change_counts, 1.5), (history.record_version_history, 1.5)], ids=lambda x: getattr(x, "__name__", ""))
+    (history.field_change_counts, 1.5), (history.record_version_history, 1.5), (history.type_transition_counts, 1.5)], ids=lambda x: getattr(x, "__name__", ""))
 def test_unchanged_rows_are_not_shuffled_again(spark, tmp_path, fn, most):
     rows = landed_daily(spark, tmp_path)
     assert rows <= shuffled_rows(fn, str(tmp_path), str(tmp_path / "work")) <= most * rows
