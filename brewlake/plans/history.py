@@ -169,34 +169,34 @@ def _consecutive_days(days: DataFrame, col: str = "ingest_date") -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids added, removed and changed between consecutive landing days.
 
-    Each day's snapshot is joined once as the current side and once, keyed to
-    the following day, as the previous side: one full outer join on
-    (day, id) covers every pair of consecutive days.
+    Each row of a day's snapshot is compared with its id's snapshot rows before
+    and after it, at most one per landing day. It was added if the one before is
+    not of the previous landing day, and is removed on the next landing day if
+    the one after is not of that day.
     """
     feed = tables.feed(spark, data_dir)
-    snaps = materialize(day_snapshots(feed).select("ingest_date", "id", *TRACKED_FIELDS))
-    pairs = _consecutive_days(_day_bounds(feed)).filter(F.col("prev_date").isNotNull())
-    cur = snaps.join(pairs, "ingest_date", "inner")
-    to_next = pairs.select(F.col("ingest_date").alias("_next"), F.col("prev_date").alias("ingest_date"))
-    prev = snaps.join(to_next, "ingest_date", "inner").select(
-        F.col("_next").alias("ingest_date"), F.col("ingest_date").alias("_p"), "id",
-        *[F.col(c).alias("_prev_" + c) for c in TRACKED_FIELDS])
-    return _diff_rows(cur, prev)
-
-
-def _diff_rows(cur: DataFrame, prev: DataFrame) -> DataFrame:
-    c = cur.withColumn("_c", F.lit(True))
-    p = prev.withColumn("_q", F.lit(True))
-    both = c.join(p, ["ingest_date", "id"], "full_outer")
-    diff = F.filter(F.array(*[F.when(~F.col(x).eqNullSafe(F.col("_prev_" + x)), F.lit(x)) for x in TRACKED_FIELDS]),
-                    lambda x: x.isNotNull())
-    status = (F.when(F.col("_q").isNull(), F.lit("added"))
-              .when(F.col("_c").isNull(), F.lit("removed"))
-              .when(F.size(diff) > 0, F.lit("changed")))
-    out = both.select("ingest_date", F.coalesce("prev_date", "_p").alias("prev_date"), "id", status.alias("status"),
-                      F.when(F.col("_c").isNotNull() & F.col("_q").isNotNull(), diff)
-                      .otherwise(F.array().cast("array<string>")).alias("changed_fields"))
-    return out.filter(F.col("status").isNotNull())
+    snaps = day_snapshots(feed).select("ingest_date", "id", *TRACKED_FIELDS)
+    w = Window.partitionBy("id").orderBy("ingest_date")
+    snaps = snaps.select("*", F.lag("ingest_date").over(w).alias("_seen_before"), F.lead("ingest_date").over(w).alias("_seen_next"),
+                         *[F.lag(c).over(w).alias("_prev_" + c) for c in TRACKED_FIELDS])
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_prev_" + c)), F.lit(c)) for c in TRACKED_FIELDS]),
+                       lambda x: x.isNotNull())
+    days = _consecutive_days(_day_bounds(feed))
+    days = days.withColumn("_next_date", F.lead("ingest_date").over(Window.orderBy("ingest_date")))
+    # One row per landing day: bounded by the calendar, not by the data.
+    rows = snaps.withColumn("_changed", changed).join(F.broadcast(days), "ingest_date")
+    kept, stays = F.col("_seen_before").eqNullSafe(F.col("prev_date")), F.col("_seen_next").eqNullSafe(F.col("_next_date"))
+    none = F.array().cast("array<string>")
+
+    def event(day, prev_day, status, fields):
+        return F.struct(F.col(day).alias("ingest_date"), F.col(prev_day).alias("prev_date"), "id",
+                        F.lit(status).alias("status"), fields.alias("changed_fields"))
+
+    events = F.array(
+        F.when(F.col("prev_date").isNotNull() & ~kept, event("ingest_date", "prev_date", "added", none)),
+        F.when(F.col("prev_date").isNotNull() & kept & (F.size("_changed") > 0), event("ingest_date", "prev_date", "changed", F.col("_changed"))),
+        F.when(F.col("_next_date").isNotNull() & ~stays, event("_next_date", "ingest_date", "removed", none)))
+    return rows.select(F.inline(F.filter(events, lambda x: x.isNotNull())))
 
 
 def deleted_upstream_ids(spark: SparkSession, data_dir: str) -> DataFrame:

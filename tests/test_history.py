@@ -79,7 +79,8 @@ def landed_daily(spark, folder, ids=100, days=60):
 
 
 @pytest.mark.parametrize("fn,most", [
-    (history.field_change_counts, 1.5), (history.record_version_history, 1.5), (history.type_transition_counts, 1.5)], ids=lambda x: getattr(x, "__name__", ""))
+    (history.field_change_counts, 1.5), (history.record_version_history, 1.5), (history.type_transition_counts, 1.5),
+    (history.snapshot_diff, 2.5)], ids=lambda x: getattr(x, "__name__", ""))
 def test_unchanged_rows_are_not_shuffled_again(spark, tmp_path, fn, most):
     rows = landed_daily(spark, tmp_path)
     assert rows <= shuffled_rows(fn, str(tmp_path), str(tmp_path / "work")) <= most * rows
@@ -110,3 +111,21 @@ def test_versions_of_random_histories(spark):
     got = [(r.id, r.version, r.name, r.phone, r.valid_from, r.valid_to, r.is_current, r.previous and (r.previous.name, r.previous.phone))
            for r in history.version_history(feed, with_previous=True).collect()]
     assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
+def test_snapshot_diff_over_a_day_without_valid_rows(spark, tmp_path):
+    from datetime import datetime
+
+    # Made-up landings; the third day holds only a row without a name.
+    rows = [("a", "A", "20240130"), ("b", "B", "20240130"), ("a", "A", "20240201"), ("b", "C", "20240201"), ("c", "C", "20240201"),
+            ("a", None, "20240203"), ("a", "A", "20240204"), ("c", "D", "20240204")]
+    at = F.lit(datetime(2024, 1, 1))
+    spark.createDataFrame(rows, "id string, name string, ingest_date string").select(
+        "*", *[F.lit("x").alias(c) for c in history.TRACKED_FIELDS if c != "name"], at.alias("updated_at"), at.alias("landed_at"),
+        F.lit(1).alias("batch_id"), F.lit(1).alias("page"), F.lit(1).alias("pos")).write.parquet(f"{tmp_path}/brewery_feed.parquet")
+    got = history.snapshot_diff(spark, str(tmp_path)).orderBy("ingest_date", "id").collect()
+    assert [tuple(r) for r in got] == [
+        ("20240201", "20240130", "b", "changed", ["name"]), ("20240201", "20240130", "c", "added", []),
+        ("20240203", "20240201", "a", "removed", []), ("20240203", "20240201", "b", "removed", []),
+        ("20240203", "20240201", "c", "removed", []),
+        ("20240204", "20240203", "a", "added", []), ("20240204", "20240203", "c", "added", [])]
