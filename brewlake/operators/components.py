@@ -10,8 +10,8 @@ ids along a chain. The loop ends when a step changes nothing; there is no cap.
 
 No step gathers a node's neighbours: minima are combined before the shuffle,
 and the joins that hand them back are plain equi-joins whose skewed keys
-adaptive execution splits. Each step is cut from its lineage with a reliable
-checkpoint in the session's checkpoint folder, which survives lost executors.
+adaptive execution splits. The links after each pair of steps are stored as
+Parquet in the session's checkpoint folder, which survives lost executors.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.session import materialize
+from brewlake.session import materialize, new_work_dir
 
 
 def _toward_minimum(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,16 @@ def _contract(edges: DataFrame) -> DataFrame:
     return moved.unionByName(small.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _saved(edges: DataFrame) -> DataFrame:
+    """``edges`` computed once and read back from Parquet, so that Spark plans the next steps with their real size.
+
+    A checkpoint keeps the estimated size, which each join multiplies: after ten rounds that number alone takes minutes.
+    """
+    folder = new_work_dir(edges.sparkSession, "links")
+    edges.write.parquet(folder)
+    return edges.sparkSession.read.schema(edges.schema).parquet(folder)
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """Row count and order-free hash sum: equal for equal edge sets."""
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -53,11 +63,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     with a null end links nothing."""
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
     loops = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    now = materialize(pairs.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    now = _saved(pairs.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     nodes = materialize(loops)
     seen = _fingerprint(now)
     while seen[0]:
-        now = materialize(_contract(now))
+        now = _saved(_contract(now))
         before, seen = seen, _fingerprint(now)
         if seen == before:
             break
